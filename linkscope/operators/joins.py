@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension-like side may have before it is shipped to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger inputs are left to a shuffle join.
+
+    The count is one cheap job over a small table (segment maps, suffix lists);
+    beyond the bound, adaptive execution still sees the plain join and picks
+    a shuffle join with skew splitting.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

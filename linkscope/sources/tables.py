@@ -49,3 +49,18 @@ def load_suffixes(df: DataFrame) -> dict[int, list[str]]:
 
 def domain_suffixes(spark: SparkSession, base: str) -> dict[int, list[str]]:
     return load_suffixes(read_table(spark, base, "domain_suffixes"))
+
+
+def stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table's files from, and a file-name filter when it is one file.
+
+    A file stream source watches a folder; a table stored as a single file is
+    streamed from its parent folder with a glob filter on its name.
+    """
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return base, os.path.basename(path)
