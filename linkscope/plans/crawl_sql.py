@@ -138,6 +138,14 @@ anchors AS (
   SELECT segment_id, host, target_domain, {_anchor('text')} AS anchor
   FROM external_links WHERE text IS NOT NULL
 ),
+parsed AS (
+  SELECT * FROM classified WHERE reason IS NULL
+),
+parsed_links AS (
+  SELECT json_extract_string(e, '$.url') AS url, json_extract_string(e, '$.text') AS text
+  FROM (SELECT unnest(json_extract(links_json, '$[*]')) AS e
+        FROM parsed WHERE json_type(links_json) = 'ARRAY')
+),
 link_rich AS (
   SELECT r.record_id, r.segment_id, r.source_url, r.source_domain
   FROM response r
@@ -146,4 +154,114 @@ link_rich AS (
 )
 """
 
-ANCHOR_COUNTS_SQL = CRAWL_CTES + "SELECT anchor, count(*) AS count FROM anchors GROUP BY anchor"
+
+
+def _q(body: str) -> str:
+    return CRAWL_CTES + body
+
+
+ANCHOR_COUNTS_SQL = _q("SELECT anchor, count(*) AS count FROM anchors GROUP BY anchor")
+HOST_ANCHOR_COUNTS_SQL = _q("SELECT host, anchor, count(*) AS count FROM anchors GROUP BY host, anchor")
+ANCHORS_ABOVE_FIVE_SQL = _q(
+    "SELECT anchor, count(*) AS count FROM anchors GROUP BY anchor HAVING count(*) > 5"
+)
+HOST_PRESENCE_SQL = _q(
+    "SELECT anchor, CAST(1 AS BIGINT) AS count FROM (SELECT DISTINCT host, anchor FROM anchors)"
+)
+ANCHOR_HOST_COUNTS_SQL = _q(
+    "SELECT anchor, count(DISTINCT host) AS count FROM anchors GROUP BY anchor"
+)
+LINK_RICH_PAGES_SQL = _q("SELECT segment_id, source_url FROM link_rich")
+DISTINCT_RICH_URLS_SQL = _q("SELECT DISTINCT source_url FROM link_rich")
+RESOURCE_PAGES_BY_DOMAIN_SQL = _q(
+    "SELECT source_domain, count(*) AS pages, count(DISTINCT source_url) AS urls "
+    "FROM link_rich GROUP BY source_domain"
+)
+DOMAIN_LINK_EDGES_SQL = _q(
+    "SELECT source_domain, target_domain, count(*) AS links, count(DISTINCT record_id) AS pages "
+    "FROM external_links GROUP BY source_domain, target_domain"
+)
+TOP_EXTERNAL_ANCHORS_SQL = _q(
+    "SELECT CAST(rank AS INTEGER) AS rank, anchor, count FROM ("
+    " SELECT row_number() OVER (ORDER BY count DESC, anchor) AS rank, anchor, count"
+    " FROM (SELECT anchor, count(*) AS count FROM anchors GROUP BY anchor)) WHERE rank <= 100"
+)
+TARGET_DOMAIN_ANCHOR_COUNTS_SQL = _q(
+    "SELECT target_domain, anchor, count(*) AS links, count(DISTINCT host) AS hosts "
+    "FROM anchors GROUP BY target_domain, anchor"
+)
+SEGMENT_ANCHOR_COUNTS_SQL = _q(
+    "SELECT segment_id, anchor, count(*) AS count FROM anchors GROUP BY segment_id, anchor"
+)
+SEGMENT_ANCHORS_ABOVE_FIVE_SQL = _q(
+    "SELECT segment_id, anchor, count(*) AS count FROM anchors GROUP BY segment_id, anchor "
+    "HAVING count(*) > 5"
+)
+SEGMENT_HOST_ANCHOR_COUNTS_SQL = _q(
+    "SELECT segment_id, host, anchor, count(*) AS count FROM anchors "
+    "GROUP BY segment_id, host, anchor"
+)
+URL_PARTS_SQL = _q(
+    f"""SELECT url, {_host('url')} AS host, {_path_query('url')} AS path_query,
+           {_valid('url')} AS is_valid
+    FROM (SELECT source_url AS url FROM parsed UNION SELECT url FROM parsed_links)
+    WHERE url IS NOT NULL"""
+)
+PAID_LEVEL_DOMAINS_SQL = _q(
+    f"""SELECT host, {_domain('host')} AS domain FROM (
+      SELECT DISTINCT {_host('url')} AS host
+      FROM (SELECT source_url AS url FROM parsed UNION SELECT url FROM parsed_links)
+      WHERE url IS NOT NULL) WHERE host IS NOT NULL"""
+)
+NORMALIZE_ANCHORS_SQL = _q(
+    f"SELECT text, {_anchor('text')} AS anchor FROM (SELECT DISTINCT text FROM parsed_links "
+    "WHERE text IS NOT NULL)"
+)
+METADATA_RECORDS_SQL = (
+    "SELECT record_id, segment_id, content_length, payload FROM wat_records "
+    "WHERE record_type = 'metadata'"
+)
+WAT_REJECTS_SQL = _q(
+    "SELECT record_id, segment_id, file_name, record_offset, reason FROM classified "
+    "WHERE reason IS NOT NULL"
+)
+REJECT_SUMMARY_SQL = _q(
+    """SELECT r.segment_id, r.reason, r.rejects, m.metadata,
+           CAST(r.rejects AS DOUBLE) / m.metadata AS share
+    FROM (SELECT segment_id, reason, count(*) AS rejects FROM classified
+          WHERE reason IS NOT NULL GROUP BY segment_id, reason) r
+    JOIN (SELECT segment_id, count(*) AS metadata FROM meta GROUP BY segment_id) m
+      USING (segment_id)"""
+)
+PAGE_LINKS_SQL = _q(
+    "SELECT record_id, segment_id, source_url, host, CAST(position AS INTEGER) AS position, "
+    "path, url, text FROM page_links"
+)
+HYPERLINKS_SQL = _q(
+    "SELECT record_id, segment_id, source_url, host, CAST(position AS INTEGER) AS position, "
+    "path, url, text FROM hyperlinks"
+)
+ABSOLUTE_LINKS_SQL = _q(
+    "SELECT record_id, segment_id, source_url, host, CAST(position AS INTEGER) AS position, "
+    "path, url, text, target_host FROM absolute_links"
+)
+EXTERNAL_LINKS_SQL = _q(
+    "SELECT record_id, segment_id, source_url, host, CAST(position AS INTEGER) AS position, "
+    "url, text, target_host, source_domain, target_domain FROM external_links"
+)
+RESOURCE_CANDIDATES_SQL = _q(
+    "SELECT record_id, segment_id, source_url FROM response "
+    "WHERE lower(path_query) LIKE '%resources%' OR lower(path_query) LIKE '%links%'"
+)
+WRITTEN_COUNT_LINES_SQL = _q(
+    """SELECT 'plain' AS kind, anchor || chr(9) || CAST(count AS VARCHAR) AS line
+    FROM (SELECT anchor, count(*) AS count FROM anchors GROUP BY anchor)
+    UNION ALL
+    SELECT 'host' AS kind, host || chr(9) || anchor || chr(9) || CAST(count AS VARCHAR) AS line
+    FROM (SELECT host, anchor, count(*) AS count FROM anchors GROUP BY host, anchor)"""
+)
+WRITTEN_URL_LINES_SQL = _q(
+    """SELECT segment_id, source_url AS line FROM link_rich
+    UNION ALL
+    SELECT NULL AS segment_id, source_url AS line FROM (SELECT DISTINCT source_url FROM link_rich)"""
+)
