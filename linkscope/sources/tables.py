@@ -40,10 +40,13 @@ def load_suffixes(df: DataFrame) -> dict[int, list[str]]:
     sets inside the domain expression instead of a join. Larger tables are
     refused rather than silently pulled into driver memory.
     """
-    n = df.count()
-    if n > MAX_SUFFIXES:
-        raise ValueError(f"suffix table has {n} rows, more than {MAX_SUFFIXES}")
-    rows = df.select(F.col("suffix").cast("string"), F.col("labels").cast("int")).collect()
+    rows = (
+        df.select(F.col("suffix").cast("string"), F.col("labels").cast("int"))
+        .limit(MAX_SUFFIXES + 1)
+        .collect()
+    )
+    if len(rows) > MAX_SUFFIXES:
+        raise ValueError(f"suffix table has more than {MAX_SUFFIXES} rows")
     return suffixes_by_labels((r[0], r[1]) for r in rows)
 
 
