@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkscope.operators.joins import BROADCAST_MAX_ROWS
 from linkscope.operators.links import external_link_array
 from linkscope.session import checkpoint_root
 
@@ -71,9 +72,15 @@ def pagerank(
     base = (1.0 - damping) / n
     zero = nodes.select("node", F.lit(0.0).alias("c"))
 
+    # The rank vector has one row per node; with the node count known and
+    # within the bound it is shipped to the edge scan, leaving one shuffle
+    # (the sum per target) per iteration.
+    small = n <= BROADCAST_MAX_ROWS
+
     def step(x: DataFrame) -> DataFrame:
+        ranks = F.broadcast(x) if small else x
         contrib = (
-            norm.join(x, norm["src"] == x["node"])
+            norm.join(ranks, norm["src"] == ranks["node"])
             .select(F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
         )
         summed = zero.unionByName(contrib).groupBy("node").agg(F.sum("c").alias("c"))
