@@ -135,7 +135,7 @@ def external_link_array(require_text: bool = False) -> Column:
 
 def external_links(annotated: DataFrame, require_text: bool = False) -> DataFrame:
     """Absolute hyperlinks to another registrable domain, one row per link."""
-    base = [c for c in ("record_id", "segment_id", "source_url", "host", "source_domain")]
+    base = ["record_id", "segment_id", "source_url", "host", "source_domain"]
     return annotated.select(*base, F.explode(external_link_array(require_text)).alias("l")).select(
         "record_id",
         "segment_id",

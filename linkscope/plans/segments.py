@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkscope.operators import ledger as LG
 from linkscope.plans.incremental import LEDGER_SCHEMA, Extraction
-from linkscope.session import new_output_dir
+from linkscope.session import new_output_dir, path_exists
 from linkscope.sinks.text import write_lines
 from linkscope.sources import segments as S
 from linkscope.sources.tables import read_table, wat_records
@@ -105,6 +105,8 @@ def stop_and_resume_extraction(spark: SparkSession, base: str, stop_after: int =
     second = _extraction(spark, base, "anchor", output=first.output)
     second.batch_size = 1
     second.run(_manifest(spark, base))
+    if not path_exists(spark, first.ledger_path):
+        return spark.createDataFrame([], "segment_id string, mode string, status string")
     return (
         spark.read.schema(LEDGER_SCHEMA)
         .parquet(first.ledger_path)
