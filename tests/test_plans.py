@@ -26,3 +26,11 @@ def test_no_python_evaluation(spark, sf0001):
 def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(stored.merge_counts(spark, sf0001))
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
+
+
+def test_anchor_counts_combine_before_one_shuffle(spark, sf0001):
+    df = crawl.anchor_counts(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning(anchor" in line]
+    assert len(hashed) == 1
