@@ -51,7 +51,8 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
+    """The first ``n`` or more powers of a fixed odd number and of its inverse, modulo 2**64."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, CHUNK_BYTES + 1)
         _powers[:] = []
@@ -62,16 +63,21 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def word_hashes(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the row each belongs to."""
+def word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where in ``data`` each word begins; no word crosses rows."""
     begins = ~SPACES[data]
     edge = np.zeros(len(data), bool)
     edge[rows[:-1][rows[:-1] < len(data)]] = True
     begins[1:] &= SPACES[data[:-1]] | edge[1:]
-    at = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(data: np.ndarray, rows: np.ndarray, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the row each belongs to."""
+    at = word_starts(data, rows) if at is None else at
     if not len(at):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     sums = np.add.reduceat(_BYTE[data] * up[:len(data)], at)
     return mix(sums * down[at]), np.searchsorted(rows[1:], at, "right")
 
