@@ -8,15 +8,22 @@ strength estimated from how much sites differ. The two are combined as odds.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.llm.scratch import stored
+
 #: The text model is fitted on about so many labelled documents at most.
 TRAINING_DOCUMENTS = 20_000
-FEATURES = 1 << 18
+#: The traits that tell good from bad best, at most so many, are what it weighs.
+MOST_TRAITS = 4096
+#: How many standard errors its shares among the two must be apart.
+LEAST_SIGNAL = 5.0
 _SURE = 1e-6
 
 
@@ -38,36 +45,56 @@ def _traits(text: Column) -> Column:
         mark("length", length)))
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="traits", outputCol="features").transform(docs.withColumn("traits", _traits(F.col("text")))).drop("traits")
+class TextModel(NamedTuple):
+    """Finds the telling traits of a text and weighs them."""
+
+    traits: CountVectorizerModel
+    weights: LogisticRegressionModel
+
+    def evidence(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the chance that each text is good, by its wording alone."""
+        found = self.traits.transform(rows.withColumn("traits", _traits(F.col("text"))))
+        chance = vector_to_array(F.col("probability")).getItem(1)
+        return self.weights.transform(found).withColumn("evidence", F.least(F.greatest(chance, F.lit(_SURE)), F.lit(1 - _SURE))).drop(
+            "traits", "features", "rawPrediction", "probability", "prediction")
 
 
-def fit_text_model(docs: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
+def _telling_traits(rows: DataFrame, good: int, bad: int) -> list[str]:
+    """The traits whose share among good documents differs most surely from that among bad ones."""
+    n = rows.select("good", F.explode(F.array_distinct("traits")).alias("trait")).groupBy("trait").agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
+    share = (F.col("g") + F.col("b")) / (good + bad)
+    signal = F.abs(F.col("g") / good - F.col("b") / bad) / F.sqrt(share * (1 - share) * (1 / good + 1 / bad))
+    return [r.trait for r in n.select("trait", signal.alias("signal")).where(F.col("signal") >= LEAST_SIGNAL).orderBy(F.desc("signal"), "trait").limit(MOST_TRAITS).collect()]
+
+
+def fit_text_model(docs: DataFrame, labels: DataFrame) -> TextModel | None:
     """Fit the text model on documents labelled good or bad.
 
     ``labels`` has doc_id and good (0 or 1). At most about
     ``TRAINING_DOCUMENTS`` labelled documents are used, chosen by a hash of the
-    doc_id. Returns None unless there are labels of both kinds.
+    doc_id. Returns None unless there are labels of both kinds and traits that
+    tell them apart.
     """
     labels = labels.where("doc_id is not null and good is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("good").cast("double").alias("good"))
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The sample's size is bounded, so every task may have it whole.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
-    rows = _features(rows).select("good", "features").repartition(8).persist()
-    try:
-        if rows.select("good").distinct().count() < 2:
-            return None
-        return LogisticRegression(labelCol="good", featuresCol="features", regParam=0.002, maxIter=40).fit(rows)
-    finally:
-        rows.unpersist()
+    rows = stored(rows.select("good", F.array_distinct(_traits(F.col("text"))).alias("traits")), "training")
+    sizes = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
+    traits = _telling_traits(rows, sizes[1.0], sizes[0.0]) if len(sizes) == 2 else []
+    if not traits:
+        return None
+    finder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features").setBinary(True)
+    found = finder.transform(rows).select("good", "features")
+    return TextModel(finder, LogisticRegression(labelCol="good", featuresCol="features", regParam=0.001, maxIter=50).fit(found))
 
 
 def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def judge_documents(docs: DataFrame, model: LogisticRegressionModel | None, host: str = "source", path: str = "lang") -> DataFrame:
+def judge_documents(docs: DataFrame, model: TextModel | None, host: str = "source", path: str = "lang") -> DataFrame:
     """``docs`` with two more columns: quality (0 to 1) and keep (quality of 0.5 or more).
 
     ``docs`` has text and the columns named by ``host`` and ``path``, a section
@@ -81,13 +108,8 @@ def judge_documents(docs: DataFrame, model: LogisticRegressionModel | None, host
     own = docs.columns
     site = F.struct(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((host, "host"), (path, "path"))))
 
-    def evidence(rows: DataFrame) -> DataFrame:
-        chance = vector_to_array(F.col("probability")).getItem(1)
-        scored = model.setProbabilityCol("probability").transform(_features(rows))
-        return scored.withColumn("evidence", F.least(F.greatest(chance, F.lit(_SURE)), F.lit(1 - _SURE))).drop("features", "rawPrediction", "probability", "prediction")
-
     named = docs.select(F.struct(*own).alias("row"), "text", site.alias("site"))
-    sections = evidence(named.select("text", "site")).groupBy("site.host", "site.path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
+    sections = model.evidence(named.select("text", "site")).groupBy("site.host", "site.path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
     hosts = sections.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     overall = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.sum(F.pow(F.col("host_good"), 2) / F.col("host_n")).alias("squares"), F.count("*").alias("hosts")).first()
     if not overall.n:
@@ -99,7 +121,7 @@ def judge_documents(docs: DataFrame, model: LogisticRegressionModel | None, host
     share = (F.col("good") + strength * host_share) / (F.col("n") + strength)
     lift = _odds(share) - F.log(F.lit(mean / (1 - mean)))
     sites = sections.join(hosts, "host").select(F.struct("host", "path").alias("site"), lift.alias("lift"))
-    judged = evidence(named).join(sites, "site", "left")
+    judged = model.evidence(named).join(sites, "site", "left")
     quality = 1 / (1 + F.exp(-_odds(F.col("evidence")) - F.col("lift")))
     return judged.select("row.*", quality.alias("quality")).withColumn("keep", F.col("quality") >= 0.5)
 
