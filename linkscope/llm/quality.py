@@ -28,7 +28,8 @@ _SURE = 1e-6
 
 
 def _traits(text: Column) -> Column:
-    """The words of a text, and marks for its shape: symbols, capitals, repetition."""
+    """The distinct words of a text, the starts of longer ones, which inflected
+    forms share, and marks for its shape: symbols, capitals, repetition."""
     text = F.coalesce(text, F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
     words = F.split(F.lower(text), r"[^\p{L}]+")
@@ -38,7 +39,9 @@ def _traits(text: Column) -> Column:
 
     length = F.log2(F.size(words))
     varied = F.size(F.array_distinct(words)) / F.size(words)
-    return F.concat(words, F.array(
+    distinct = F.array_distinct(words)
+    starts = F.transform(F.filter(distinct, lambda w: F.length(w) > 5), lambda w: F.concat(F.substring(w, 1, 4), F.lit("-")))
+    return F.concat(distinct, F.array_distinct(starts), F.array(
         mark("symbols", 20 * F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s]+", "")) / size),
         mark("capitals", 10 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size),
         F.concat(mark("varied", 10 * varied), mark("length", length / 2)),
@@ -61,7 +64,7 @@ class TextModel(NamedTuple):
 
 def _telling_traits(rows: DataFrame, good: int, bad: int) -> list[str]:
     """The traits whose share among good documents differs most surely from that among bad ones."""
-    n = rows.select("good", F.explode(F.array_distinct("traits")).alias("trait")).groupBy("trait").agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
+    n = rows.select("good", F.explode("traits").alias("trait")).groupBy("trait").agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
     share = (F.col("g") + F.col("b")) / (good + bad)
     signal = F.abs(F.col("g") / good - F.col("b") / bad) / F.sqrt(share * (1 - share) * (1 / good + 1 / bad))
     return [r.trait for r in n.select("trait", signal.alias("signal")).where(F.col("signal") >= LEAST_SIGNAL).orderBy(F.desc("signal"), "trait").limit(MOST_TRAITS).collect()]
@@ -80,7 +83,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame) -> TextModel | None:
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The sample's size is bounded, so every task may have it whole.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
-    rows = stored(rows.select("good", F.array_distinct(_traits(F.col("text"))).alias("traits")), "training")
+    rows = stored(rows.select("good", _traits(F.col("text")).alias("traits")), "training")
     sizes = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
     traits = _telling_traits(rows, sizes[1.0], sizes[0.0]) if len(sizes) == 2 else []
     if not traits:
