@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +26,9 @@ class WordEncoder:
     put together from the results. Ids are little-endian unsigned 32-bit bytes.
     """
 
-    #: Words remembered before the memory is emptied.
+    #: So many words, and so many stems, are remembered before their memory is emptied.
     MOST_WORDS = 400_000
+    MOST_STEMS = 800_000
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -52,8 +54,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) + len(self.stems) > 2 * self.MOST_WORDS:
-            self.known, self.stems = {"": b""}, {"": b""}
+        if len(self.known) > self.MOST_WORDS:
+            self.known = {"": b""}
+        if len(self.stems) > self.MOST_STEMS:
+            self.stems = {"": b""}
         new = {w for words in split for w in words} - self.known.keys()
         parts = {}
         for w in new:
@@ -64,6 +68,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, which share its memory."""
+    return WordEncoder(tokenizer_json)
+
+
 def binary_lengths(n: int, most: int) -> list[int]:
     """``n`` as falling powers of two, none above ``most`` (a power of two)."""
     rest = n % most
@@ -88,7 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048) ->
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(source.value)
+        encoder = _encoder(source.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)

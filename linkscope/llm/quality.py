@@ -23,7 +23,7 @@ TRAINING_DOCUMENTS = 20_000
 #: The traits that tell good from bad best, at most so many, are what it weighs.
 MOST_TRAITS = 4096
 #: How many standard errors its shares among the two must be apart.
-LEAST_SIGNAL = 5.0
+LEAST_SIGNAL = 4.0
 _SURE = 1e-6
 
 
