@@ -27,8 +27,8 @@ class WordEncoder:
     """
 
     #: So many words, and so many stems, are remembered before their memory is emptied.
-    MOST_WORDS = 400_000
-    MOST_STEMS = 800_000
+    MOST_WORDS = 200_000
+    MOST_STEMS = 300_000
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
