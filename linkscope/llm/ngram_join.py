@@ -15,7 +15,7 @@ and only pairs across components are compared after it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.components import connected_components
-from linkscope.llm.hashing import shingle_sets
+from linkscope.llm.hashing import mix, shingle_sets
 from linkscope.llm.scratch import stored
 
 #: Shingles are counted in so many buckets; the counts only set their order.
@@ -31,9 +31,9 @@ ORDER_BUCKETS = 1 << 20
 _PART = 1 << 12
 
 
-def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts hold a shingle of each bucket, over all rows of the one
-    text column; always 4 MB, whatever the corpus."""
+def bucket_counts(rows: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How many of the hashes that ``buckets_of`` finds in all rows fall in each
+    bucket; always 4 MB, whatever the number of rows."""
     def parts(total: np.ndarray, numbers: list[int]) -> pa.RecordBatch:
         counts = np.minimum(total, 2**32 - 1).astype(np.uint32).reshape(-1, _PART)
         return pa.record_batch([pa.array(numbers, pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())], ["part", "counts"])
@@ -41,9 +41,7 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ORDER_BUCKETS, np.int64)
         for batch in batches:
-            buckets = [(h % np.uint64(ORDER_BUCKETS)).astype(np.int64) for h in shingle_sets(batch.column(0), words)]
-            if buckets:
-                total += np.bincount(np.concatenate(buckets), minlength=ORDER_BUCKETS)
+            total += np.bincount((buckets_of(batch) % np.uint64(ORDER_BUCKETS)).astype(np.int64), minlength=ORDER_BUCKETS)
         if total.any():
             yield parts(total, list(range(ORDER_BUCKETS // _PART)))
 
@@ -57,11 +55,20 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
     schema = "part int, counts binary"
     result = np.zeros(ORDER_BUCKETS, np.uint64)
-    for part, counts in texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+    for part, counts in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         result[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.uint32)
     return result
 
 
+def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts hold a shingle of each bucket, over all rows of the one text column."""
+    return bucket_counts(texts, lambda batch: np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), words)]))
+
+
+def _id_hashes(ids: pa.Array) -> np.ndarray:
+    return mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+
+
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, and its first shingles."""
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs.select("text"), words))
@@ -91,8 +98,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     """The pairs (a, b) of document ids whose whole shingle sets overlap enough."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(likely.value[_id_hashes(batch.column(0)) % np.uint64(ORDER_BUCKETS)]))
             sets = [h.tobytes() for h in shingle_sets(batch.column(1), words)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +115,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
     pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(gather, "id long, shingles binary"), "shingles")
+    # Most documents have no partner; a table of the others' hashed ids, of fixed
+    # size, leaves them out before the join.
+    likely = docs.sparkSession.sparkContext.broadcast(bucket_counts(wanted, lambda batch: _id_hashes(batch.column(0))) > 0)
+    sets = docs.where("doc_id is not null").mapInArrow(gather, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
+    sets = stored(sets, "shingles")
     sides = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return sides.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
