@@ -153,6 +153,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     places = groups.select("group", "n", F.posexplode("first").alias("at", "shingle"))
     earliest = places.groupBy("shingle").agg(F.min(F.struct("at", "group", "n")).alias("lead"), F.count("*").alias("groups")).where("groups > 1")
+    # Stored, so that Spark can split the join where very many texts hold a shingle.
+    earliest = stored(earliest, "earliest")
     shared = stored(places.join(earliest, "shingle"), "shared")
     spokes = shared.where(_possible(F.col("n"), F.col("at"), F.col("lead.n"), F.col("lead.at"), percent)).select("group", F.col("lead.group").alias("b")).where("group != b").distinct()
     spokes = spokes.join(members, "group").select(F.col("id").alias("a"), "b").union(members.where("id != group"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.hashing import chunks, mix, power_tables, word_hashes, word_starts
+from linkscope.llm.scratch import stored
 
 #: A run has at least so many sentences and so many words.
 RUN_SENTENCES = 2
@@ -115,6 +116,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     spans = docs.select("text", "place", "version").mapInArrow(runs, "low long, high long, place long, version long, start long, end long")
     where = F.struct("place", "version", "start")
     first = spans.groupBy("low", "high").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first != last").drop("last")
+    # Stored, so that Spark can split the join where one passage is in very many texts.
+    first = stored(first, "passages")
     later = spans.join(first, ["low", "high"]).where(where != F.col("first"))
     marks = later.groupBy("place", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return docs.join(marks, ["place", "version"], "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, text string, removed_spans long, removed_bytes long")
