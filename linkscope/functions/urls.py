@@ -115,6 +115,9 @@ def domain_from_key(key: Column, suffixes: Mapping[int, Iterable[str]]) -> Colum
     dots = F.length(key) - F.length(F.replace(key, F.lit("."), F.lit("")))
     own = key.startswith("[") | key.rlike(IPV4_PATTERN) | (dots == 0)
     result = F.when(key.isNull(), F.lit(None).cast("string")).when(own, key)
+    for k, values in suffixes.items():
+        if values and k > 1:
+            result = result.when((dots == k - 1) & key.isin(list(values)), key)
     for k in sorted(suffixes, reverse=True):
         values = list(suffixes[k])
         if not values or k < 1:

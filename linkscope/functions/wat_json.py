@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEADER_PATH = '$.Envelope["WARC-Header-Metadata"]'
+# Payloads are parsed as the only element of an array; see parse_payload.
+HEADER_PATH = '$[0].Envelope["WARC-Header-Metadata"]'
 WARC_TYPE_PATH = HEADER_PATH + '["WARC-Type"]'
 TARGET_URI_PATH = HEADER_PATH + '["WARC-Target-URI"]'
-LINKS_PATH = '$.Envelope["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"].Links'
+LINKS_PATH = '$[0].Envelope["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"].Links'
 
 LINK_STRUCT = "struct<path: string, url: string, text: string>"
 LINKS_TYPE = f"array<{LINK_STRUCT}>"
@@ -36,13 +37,23 @@ def length_ok(payload: Column, content_length: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """Parse a payload into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """Parse a payload into a VARIANT; null when it is not valid JSON.
+
+    The parser ignores what follows a complete value, so the payload is put in
+    an array: text behind it then breaks the array, and a second document is a
+    second element (see :func:`is_one_document`).
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+
+def is_one_document(variant: Column) -> Column:
+    """The parsed payload held one JSON value and nothing else."""
+    return variant.isNotNull() & F.try_variant_get(variant, "$[1]", "variant").isNull()
 
 
 def is_object_document(payload: Column, variant: Column) -> Column:
     """The payload is valid JSON and its top-level value is an object."""
-    return variant.isNotNull() & payload.rlike(OBJECT_START)
+    return is_one_document(variant) & payload.rlike(OBJECT_START)
 
 
 def warc_type_is_string(variant: Column) -> Column:
@@ -55,6 +66,11 @@ def warc_type(variant: Column) -> Column:
     return F.try_variant_get(variant, WARC_TYPE_PATH, "string")
 
 
+def target_uri_is_string(variant: Column) -> Column:
+    uri = F.try_variant_get(variant, TARGET_URI_PATH, "variant")
+    return F.coalesce(F.schema_of_variant(uri) == F.lit("STRING"), F.lit(False))
+
+
 def target_uri(variant: Column) -> Column:
     """Inner target URI as text; null when absent or JSON null."""
     return F.try_variant_get(variant, TARGET_URI_PATH, "string")

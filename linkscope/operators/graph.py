@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.joins import BROADCAST_MAX_ROWS
 from linkscope.operators.links import external_link_array
 from linkscope.session import checkpoint_root
 
@@ -33,7 +34,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     block: int = 10,
-    max_iter: int = 1000,
     src: str = "source_domain",
     dst: str = "target_domain",
     weight: str = "links",
@@ -46,8 +46,9 @@ def pagerank(
     that ``x`` divided by its sum, so no global scalar is needed inside an
     iteration and ``block`` iterations run as one Spark job. After each block
     the ranks are checkpointed to the shared checkpoint folder (cutting the
-    lineage and surviving executor loss) and one more step measures the L1
-    change, relative to the total, against ``tol``.
+    lineage and surviving executor loss). A step shrinks the ranks' change by
+    ``damping``, which gives the number of steps after which it is below ``tol``
+    of their total, whatever the graph.
 
     Returns ``domain, rank`` with positive ranks summing to 1.
     """
@@ -72,36 +73,20 @@ def pagerank(
     base = (1.0 - damping) / n
     zero = nodes.select("node", F.lit(0.0).alias("c"))
 
-    # The rank vector has one row per node; with the node count known and
-    # within the bound it is shipped to the edge scan, leaving one shuffle
-    # (the sum per target) per iteration.
-    small = n <= BROADCAST_MAX_ROWS
-
     def step(x: DataFrame) -> DataFrame:
-        ranks = F.broadcast(x) if small else x
         contrib = (
-            norm.join(ranks, norm["src"] == ranks["node"])
+            norm.join(x, norm["src"] == x["node"])
             .select(F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
         )
         summed = zero.unionByName(contrib).groupBy("node").agg(F.sum("c").alias("c"))
         return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
 
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_iter:
-        for _ in range(block):
-            x = step(x)
-        done += block
-        x = x.checkpoint()
-        nxt = step(x)
-        stats = (
-            nxt.join(x.withColumnRenamed("x", "prev"), "node")
-            .agg(F.sum(F.abs(F.col("x") - F.col("prev"))).alias("delta"), F.sum("x").alias("total"))
-            .first()
-        )
-        if stats["delta"] / stats["total"] < tol:
-            x = nxt
-            break
-        x = nxt
+    # The first change is at most 2 in sum, and the total never below 1 - damping.
+    steps = max(1, math.ceil(math.log(tol * (1 - damping) / 2) / math.log(damping)))
+    for done in range(1, steps + 1):
+        x = step(x)
+        if done % block == 0 or done == steps:
+            x = x.checkpoint()
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("domain"), (F.col("x") / F.lit(total)).alias("rank"))

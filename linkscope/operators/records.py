@@ -42,6 +42,8 @@ def classify_records(records: DataFrame) -> DataFrame:
     once; the columns are materialised behind a fence so later filters do not
     re-run the parse.
     """
+    # Headers such as Set-Cookie repeat, and with them the names in an object.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     meta = metadata_records(records).select(*RECORD_KEYS, "content_length", "payload")
     payload = F.col("payload")
     len_ok = wj.length_ok(payload, F.col("content_length"))
@@ -55,10 +57,11 @@ def classify_records(records: DataFrame) -> DataFrame:
     stage2 = stage1.select(
         *RECORD_KEYS,
         "_len_ok",
-        (v.isNotNull() & F.col("_obj_start")).alias("_json_ok"),
+        (wj.is_one_document(v) & F.col("_obj_start")).alias("_json_ok"),
         wj.warc_type_is_string(v).alias("_type_ok"),
         wj.warc_type(v).alias("warc_type"),
         wj.target_uri(v).alias("source_url"),
+        wj.target_uri_is_string(v).alias("_url_is_text"),
         wj.links(v).alias("links"),
         wj.links_present(v).alias("_links_present"),
     )
@@ -74,7 +77,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         .when(~F.col("_json_ok"), F.lit("json"))
         .when(~F.col("_type_ok"), F.lit("envelope"))
         .when(
-            F.col("source_url").isNotNull() & ~F.col("source_blank") & ~split_valid(split),
+            F.col("_url_is_text") & ~F.col("source_blank") & ~split_valid(split),
             F.lit("source_url"),
         )
         .when(

@@ -15,18 +15,3 @@ def fence(df: DataFrame) -> DataFrame:
     expressions computed under it run once per row, whatever is filtered above.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
-def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread a narrow input over at least ``min_partitions`` tasks.
-
-    A scan of a few large files can yield fewer partitions than there are
-    cores; the per-record parsing that follows is CPU bound, so it pays to
-    spread it. Inputs that already have enough partitions (any cluster-sized
-    scan) are returned unchanged, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)

@@ -79,9 +79,9 @@ def aggregate_anchor_files(
     """
     lines = C.read_lines(spark, paths)
     if track_hosts:
-        totals = A.anchor_host_counts(C.read_counts(lines, kind="host", strict=True))
+        totals = A.anchor_host_counts(C.read_counts(lines, kind="host", strict=True, one_kind=True))
     else:
-        totals = A.merge_counts(C.read_counts(lines, kind="plain", strict=True), ("anchor",))
+        totals = A.merge_counts(C.read_counts(lines, kind="plain", strict=True, one_kind=True), ("anchor",))
     totals = A.apply_threshold(totals, threshold)
     write_counts(totals, output, num_files)
     return totals

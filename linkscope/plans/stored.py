@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import anchors as A
-from linkscope.operators.joins import broadcast_if_small
 from linkscope.plans.context import Crawl
 from linkscope.session import new_output_dir
 from linkscope.sinks.text import read_count_files, write_counts, write_lines
@@ -118,12 +117,12 @@ def anchor_counts_by_release(spark: SparkSession, base: str) -> DataFrame:
     """External anchor totals per crawl release over new and stored per-segment counts.
 
     Rows are first summed per (segment, anchor); the segment→release map has
-    one row per segment and release, so it is broadcast once its size is
-    checked, and a hot segment never lands on one reducer.
+    one row per segment and release, which Spark broadcasts if
+    it is small, and the sums of a hot segment are a row per anchor by then.
     """
     union = union_segments(spark, base)
     per_segment = union.groupBy("segment_id", "anchor").agg(F.sum("count").alias("count"))
-    releases = broadcast_if_small(segment_releases(read_table(spark, base, "path_listings")))
+    releases = segment_releases(read_table(spark, base, "path_listings"))
     joined = per_segment.join(releases, "segment_id", "left")
     return joined.groupBy("release", "anchor").agg(F.sum("count").alias("count"))
 

@@ -50,9 +50,8 @@ def is_host_file(path: Column) -> Column:
     return path.rlike(HOST_DIR)
 
 
-def _count_parts(lines: DataFrame) -> DataFrame:
+def _count_parts(lines: DataFrame, host_file: Column) -> DataFrame:
     line = F.col("line")
-    host_file = is_host_file(F.col("file_name"))
     tabs = F.length(line) - F.length(F.replace(line, F.lit("\t"), F.lit("")))
     count_text = F.substring_index(line, "\t", -1)
     before_last = F.regexp_extract(line, r"(?s)\A(.*)\t", 1)
@@ -86,43 +85,38 @@ def count_line_rejects(lines: DataFrame) -> DataFrame:
     decimal digits within 64-bit range).
     """
     return (
-        _count_parts(lines)
+        _count_parts(lines, is_host_file(F.col("file_name")))
         .filter(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason", "hidden")
     )
 
 
-def read_counts(lines: DataFrame, kind: str | None = None, strict: bool = False) -> DataFrame:
+def read_counts(
+    lines: DataFrame, kind: str | None = None, strict: bool = False, one_kind: bool = False
+) -> DataFrame:
     """Parse visible count lines into ``file_name, line_no, segment_id, host, anchor, count``.
 
     ``kind`` selects ``"plain"`` (anchors/) or ``"host"`` (anchors-hosts/) files,
     or both when None. Malformed lines are dropped (see
     :func:`count_line_rejects`) unless ``strict``, in which case the first one
     met fails the job with an error naming its file, so totals are never
-    silently short.
+    silently short. With ``one_kind`` every line is of ``kind``, wherever its
+    file lies, and no file is hidden: Spark has left out hidden ones already.
     """
-    parts = _count_parts(lines).filter(~F.col("hidden"))
-    host_file = is_host_file(F.col("file_name"))
-    if kind == "plain":
-        parts = parts.filter(~host_file)
-    elif kind == "host":
-        parts = parts.filter(host_file)
+    host_file = F.lit(kind == "host") if one_kind else is_host_file(F.col("file_name"))
+    parts = _count_parts(lines, host_file)
+    if not one_kind:
+        parts = parts.filter(~F.col("hidden"))
+        if kind:
+            parts = parts.filter(host_file if kind == "host" else ~host_file)
     if strict:
-        count = F.when(F.col("reason").isNull(), F.col("count")).otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed count line ("),
-                    F.col("reason"),
-                    F.lit(") in "),
-                    F.col("file_name"),
-                )
-            ).cast("bigint")
-        )
+        # In a filter, since Spark would leave out a failing column nobody reads.
+        message = F.concat(F.lit("malformed count line ("), F.col("reason"), F.lit(") in "), F.col("file_name"))
+        parts = parts.filter(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
     else:
         parts = parts.filter(F.col("reason").isNull())
-        count = F.col("count")
     return parts.select(
-        "file_name", "line_no", "segment_id", "host", "anchor", count.alias("count")
+        "file_name", "line_no", "segment_id", "host", "anchor", "count"
     )
 
 

@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions.urls import suffixes_by_labels
-from linkscope.operators.stages import spread
-
-# Largest suffix table turned into in-expression hash sets. A full public
-# suffix list has about ten thousand entries.
-MAX_SUFFIXES = 200_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,25 +23,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def wat_records(spark: SparkSession, base: str) -> DataFrame:
-    """Stored WAT records, spread over the cluster's cores when the file is coarse."""
-    df = read_table(spark, base, "wat_records")
-    return spread(df, ["record_id"])
+    """Stored WAT records."""
+    return read_table(spark, base, "wat_records")
 
 
 def load_suffixes(df: DataFrame) -> dict[int, list[str]]:
-    """Bring a ``(suffix, labels)`` table to the driver after checking its size.
+    """Bring the ``(suffix, labels)`` table to the driver.
 
-    The table is small and fixed (public suffixes), so it becomes literal hash
-    sets inside the domain expression instead of a join. Larger tables are
-    refused rather than silently pulled into driver memory.
+    It is a fixed public list that does not grow with the crawl, so it becomes
+    literal hash sets inside the domain expression instead of a join.
     """
-    rows = (
-        df.select(F.col("suffix").cast("string"), F.col("labels").cast("int"))
-        .limit(MAX_SUFFIXES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SUFFIXES:
-        raise ValueError(f"suffix table has more than {MAX_SUFFIXES} rows")
+    rows = df.select(F.col("suffix").cast("string"), F.col("labels").cast("int")).collect()
     return suffixes_by_labels((r[0], r[1]) for r in rows)
 
 
