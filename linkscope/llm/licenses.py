@@ -51,7 +51,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b(?! notice| holder)|\(c\)|©)[^\n]*$", "")
     text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, text)
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:

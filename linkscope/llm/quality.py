@@ -67,6 +67,7 @@ def _telling_traits(rows: DataFrame, good: int, bad: int) -> list[str]:
     n = rows.select("good", F.explode("traits").alias("trait")).groupBy("trait").agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
     share = (F.col("g") + F.col("b")) / (good + bad)
     signal = F.abs(F.col("g") / good - F.col("b") / bad) / F.sqrt(share * (1 - share) * (1 / good + 1 / bad))
+    n = n.where(F.col("g") + F.col("b") < good + bad)  # what all have tells nothing
     return [r.trait for r in n.select("trait", signal.alias("signal")).where(F.col("signal") >= LEAST_SIGNAL).orderBy(F.desc("signal"), "trait").limit(MOST_TRAITS).collect()]
 
 
