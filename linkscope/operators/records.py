@@ -115,11 +115,12 @@ def wat_rejects(records: DataFrame) -> DataFrame:
     with a string WARC-Type), ``source_url`` (a non-blank target URI that is not
     a valid http(s) URL), ``links`` (Links present but not an array of objects).
     """
-    return (
-        classify_records(records)
-        .filter(F.col("reason").isNotNull())
-        .select("record_id", "segment_id", "file_name", "record_offset", "reason")
-    )
+    return rejected(classify_records(records))
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The rows of :func:`wat_rejects`, from records already classified."""
+    return classified.filter(F.col("reason").isNotNull()).select(*RECORD_KEYS, "reason")
 
 
 def response_pages(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkscope.operators import anchors as A
 from linkscope.plans.context import Crawl
 from linkscope.plans.extract import extract_anchor_segments, extract_resource_segments
+from linkscope.session import new_output_dir
 from linkscope.sinks.text import write_counts, write_lines
 from linkscope.sources import counts as C
 from linkscope.sources.tables import load_suffixes
@@ -48,6 +49,7 @@ def extract_anchors_from_wat(
 ) -> None:
     """Scan WAT files of any number of segments and write per-segment counts under ``output``."""
     crawl = _Suffixes(spark, read_wat(spark, wat_paths), suffixes)
+    crawl.keep_pages(new_output_dir(spark, "pages"))
     extract_anchor_segments(crawl, output, track_hosts, threshold, rejects)
 
 
@@ -60,6 +62,7 @@ def extract_resource_pages_from_wat(
 ) -> None:
     """Scan WAT files and write per-segment gzip lists of link-rich page URLs."""
     crawl = _Suffixes(spark, read_wat(spark, wat_paths), suffixes)
+    crawl.keep_pages(new_output_dir(spark, "pages"))
     extract_resource_segments(crawl, output, rejects)
 
 
@@ -69,7 +72,7 @@ def aggregate_anchor_files(
     output: str,
     track_hosts: bool = False,
     threshold: int | None = None,
-    num_files: int = 1,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Merge stored count files into totals, keep those above ``threshold``, write sorted files.
 
@@ -88,7 +91,7 @@ def aggregate_anchor_files(
 
 
 def aggregate_url_files(
-    spark: SparkSession, paths: str | list[str], output: str, num_files: int = 1
+    spark: SparkSession, paths: str | list[str], output: str, num_files: int | None = None
 ) -> DataFrame:
     """Merge stored URL lists (plain or gzip) into one distinct list, written uncompressed."""
     urls = C.read_urls(C.read_lines(spark, paths)).select("source_url").distinct()

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators import anchors, links, records
+from linkscope.sinks.tables import read_segments, write_segments
 from linkscope.sources import tables
 
 
@@ -38,6 +39,17 @@ class Crawl:
     def classified(self) -> DataFrame:
         return records.classify_records(self.records)
 
+    def keep_pages(self, path: str) -> None:
+        """Parse the records once into a page table at ``path``, which every
+        property used after this call reads instead of the payloads.
+
+        The table has a folder for each segment. A call replaces those of its own
+        segments, so segments can be added at any time, and reads the whole table.
+        """
+        classified = self.classified
+        write_segments(classified, path)
+        self.classified = read_segments(self.spark, path, classified.schema)
+
     @cached_property
     def pages(self) -> DataFrame:
         return records.response_pages(self.classified, self.suffixes)

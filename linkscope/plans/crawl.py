@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, base)``, where ``base`` is a folder holding the
 input tables as Parquet (``wat_records``, ``domain_suffixes``), and returns a
-DataFrame. The plans are lazy; nothing runs until the caller acts on them.
+DataFrame. Most plans are lazy; those that write a table run at once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from linkscope.operators import links as L
 from linkscope.operators import records as R
 from linkscope.operators.stages import fence
 from linkscope.plans.context import Crawl
+from linkscope.plans.extract import quarantine
+from linkscope.session import new_output_dir
+from linkscope.sinks.tables import read_segments
 
 
 # Record level -------------------------------------------------------------------
@@ -35,7 +38,20 @@ def parse_wat(spark: SparkSession, base: str) -> DataFrame:
 
 def wat_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Metadata records that cannot be read, each with its first reject reason."""
-    return R.wat_rejects(Crawl(spark, base).records)
+    crawl = Crawl(spark, base)
+    out = new_output_dir(spark, "wat_rejects")
+    quarantine(crawl, out)
+    return read_segments(spark, out, R.rejected(crawl.classified).schema)
+
+
+def crawl_table(spark: SparkSession, base: str) -> DataFrame:
+    """The page table that anchor and link jobs share: every readable record,
+    parsed once and written by segment. Unreadable ones go to a quarantine table."""
+    crawl = Crawl(spark, base)
+    out = new_output_dir(spark, "crawl_table")
+    crawl.keep_pages(f"{out}/pages")
+    quarantine(crawl, f"{out}/rejects")
+    return crawl.classified.filter(F.col("reason").isNull()).select(*R.PARSED_COLUMNS)
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,6 @@ ids as text.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from linkscope.operators import anchors as A
 from linkscope.operators import records as R
 from linkscope.plans.context import Crawl
 from linkscope.session import new_output_dir
+from linkscope.sinks.tables import write_segments
 from linkscope.sinks.text import count_line, read_by_segment, write_by_segment
 
 
@@ -33,13 +33,9 @@ def segment_anchor_counts(
 
 
 def quarantine(crawl: Crawl, path: str) -> None:
-    """Write the unreadable records of the run to a Parquet quarantine table."""
-    (
-        R.wat_rejects(crawl.records)
-        .write.mode("append")
-        .partitionBy("segment_id")
-        .parquet(path)
-    )
+    """Write the unreadable records to a Parquet quarantine table, by segment;
+    a segment extracted again replaces its earlier rows."""
+    write_segments(R.rejected(crawl.classified), path)
 
 
 def parse_segment_counts(lines: DataFrame, track_hosts: bool) -> DataFrame:
@@ -67,33 +63,26 @@ def extract_anchor_segments(
 ) -> None:
     """Write per-segment ``[host TAB] anchor TAB count`` text folders under ``output``.
 
-    The parsed records are kept (memory, spilling to disk) while both the
-    counts and the quarantine are written, so each payload is parsed once.
+    With ``rejects``, unreadable records are written there. Call
+    :meth:`Crawl.keep_pages` first, so that both parse each payload once.
     """
-    classified = crawl.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = segment_anchor_counts(crawl, track_hosts, threshold)
-        write_by_segment(counts, output, count_line(counts.drop("segment_id")))
-        if rejects:
-            quarantine(crawl, rejects)
-    finally:
-        classified.unpersist()
+    counts = segment_anchor_counts(crawl, track_hosts, threshold)
+    write_by_segment(counts, output, count_line(counts.drop("segment_id")))
+    if rejects:
+        quarantine(crawl, rejects)
 
 
 def extract_resource_segments(crawl: Crawl, output: str, rejects: str | None = None) -> None:
     """Write per-segment gzip-compressed lists of link-rich page URLs under ``output``."""
-    classified = crawl.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_by_segment(crawl.link_rich, output, F.col("source_url"), compression="gzip")
-        if rejects:
-            quarantine(crawl, rejects)
-    finally:
-        classified.unpersist()
+    write_by_segment(crawl.link_rich, output, F.col("source_url"), compression="gzip")
+    if rejects:
+        quarantine(crawl, rejects)
 
 
 def _anchors_job(spark: SparkSession, base: str, name: str, track_hosts: bool, threshold: int | None) -> DataFrame:
     out = new_output_dir(spark, name)
     crawl = Crawl(spark, base)
+    crawl.keep_pages(f"{out}/pages")
     extract_anchor_segments(crawl, f"{out}/counts", track_hosts, threshold, rejects=f"{out}/rejects")
     return parse_segment_counts(read_by_segment(spark, f"{out}/counts"), track_hosts)
 
@@ -117,6 +106,7 @@ def extract_resource_pages(spark: SparkSession, base: str) -> DataFrame:
     """Per segment, captures of links/resources pages with at least five external links."""
     out = new_output_dir(spark, "extract_resource_pages")
     crawl = Crawl(spark, base)
+    crawl.keep_pages(f"{out}/pages")
     extract_resource_segments(crawl, f"{out}/urls", rejects=f"{out}/rejects")
     return read_by_segment(spark, f"{out}/urls").select(
         "segment_id", F.col("value").alias("source_url")

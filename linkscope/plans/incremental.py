@@ -3,8 +3,9 @@
 The run finds the segments not yet attempted in its mode, extracts them in
 batches (one Spark job per batch, several segments per job), writes each
 segment's output folder before its ledger rows, and appends one ledger row per
-segment: ``done``, or ``failed`` when the segment has no WAT records or its
-job fails on its own. A stop request is honoured between batches; a restart
+segment: ``done``, or ``failed`` with the error text when the segment has no
+WAT records or its job fails on its own. What all segments share is read before
+the first of them, so that a missing table fails the run and retires no segment. A stop request is honoured between batches; a restart
 reads the ledger and carries on. Output folders are replaced per segment
 (dynamic partition overwrite), so a segment cut off by a crash (data written,
 no ledger row) is simply redone in full.
@@ -16,6 +17,7 @@ import socket
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,11 @@ from linkscope.operators.ledger import pending_segments
 from linkscope.plans.context import Crawl
 from linkscope.plans.extract import extract_anchor_segments, extract_resource_segments
 from linkscope.session import path_exists
+from linkscope.sources.tables import domain_suffixes
 
 LEDGER_SCHEMA = (
     "segment_id string, mode string, status string, recorded_at timestamp, "
-    "host_name string, run_id string"
+    "host_name string, run_id string, error string"
 )
 
 
@@ -37,8 +40,8 @@ class Extraction:
 
     ``records`` holds WAT records of every segment (a file scan or a stored
     table); ``history`` is any ledger kept before this one (read only);
-    ``output`` receives ``<output>/data`` (segment folders), ``<output>/rejects``
-    and ``<output>/ledger``. ``stop_file``, when it exists, stops the run
+    ``output`` receives ``<output>/data`` (segment folders), ``<output>/pages``
+    (parsed records), ``<output>/rejects`` and ``<output>/ledger``. ``stop_file``, when it exists, stops the run
     between batches; ``should_stop`` is the same check as a callback.
     """
 
@@ -80,9 +83,16 @@ class Extraction:
             return True
         return bool(self.stop_file) and path_exists(self.spark, self.stop_file)
 
+    @cached_property
+    def _suffixes(self) -> dict[int, list[str]]:
+        return domain_suffixes(self.spark, self.base)
+
     def _extract(self, segment_ids: list[str]) -> None:
-        recs = self.records.filter(F.col("segment_id").isin(segment_ids))
-        crawl = Crawl(self.spark, self.base, recs)
+        mine = F.col("segment_id").isin(segment_ids)
+        crawl = Crawl(self.spark, self.base, self.records.filter(mine))
+        crawl.suffixes = self._suffixes
+        crawl.keep_pages(f"{self.output}/pages")
+        crawl.classified = crawl.classified.filter(mine)
         data = f"{self.output}/data"
         rejects = f"{self.output}/rejects"
         if self.mode == "anchor":
@@ -90,9 +100,9 @@ class Extraction:
         else:
             extract_resource_segments(crawl, data, rejects=rejects)
 
-    def _record(self, outcomes: list[tuple[str, str]], run_id: str) -> None:
-        rows = [(s, self.mode, status, run_id) for s, status in outcomes]
-        df = self.spark.createDataFrame(rows, "segment_id string, mode string, status string, run_id string")
+    def _record(self, errors: dict[str, str | None], run_id: str) -> None:
+        rows = [(s, self.mode, "failed" if error else "done", run_id, error) for s, error in sorted(errors.items())]
+        df = self.spark.createDataFrame(rows, "segment_id string, mode string, status string, run_id string, error string")
         df.select(
             "segment_id",
             "mode",
@@ -100,26 +110,26 @@ class Extraction:
             F.current_timestamp().alias("recorded_at"),
             F.lit(socket.gethostname()).alias("host_name"),
             "run_id",
+            "error",
         ).write.mode("append").parquet(self.ledger_path)
 
     def _run_batch(self, batch: list[str], present: set[str], run_id: str) -> None:
         with_records = [s for s in batch if s in present]
-        outcomes = {s: "failed" for s in batch if s not in present}
+        errors: dict[str, str | None] = {s: "no WAT records" for s in batch if s not in present}
         if with_records:
             try:
                 self._extract(with_records)
-                outcomes.update({s: "done" for s in with_records})
-            except Exception:
+                errors.update(dict.fromkeys(with_records))
+            except Exception as error:
                 if len(with_records) == 1:
-                    outcomes[with_records[0]] = "failed"
+                    errors[with_records[0]] = str(error) or type(error).__name__
                 else:
                     # Split the batch to isolate the segment that fails.
                     half = len(with_records) // 2
                     for part in (with_records[:half], with_records[half:]):
                         self._run_batch(part, present, run_id)
-                    outcomes = {s: o for s, o in outcomes.items() if s not in with_records}
-        if outcomes:
-            self._record(sorted(outcomes.items()), run_id)
+        if errors:
+            self._record(errors, run_id)
 
     def run(self, segments: DataFrame) -> DataFrame:
         """Extract the pending segments of ``segments``; return the ledger rows appended."""
@@ -136,6 +146,8 @@ class Extraction:
             .distinct()
             .collect()
         } if ids else set()
+        if present:
+            self._suffixes  # a missing or unreadable table is no segment's fault
         done: list[str] = []
         for start in range(0, len(ids), self.batch_size):
             if self._stop_requested(done):

@@ -14,9 +14,11 @@ from linkscope.operators import anchors as A
 from linkscope.operators import links as L
 from linkscope.plans.context import Crawl
 from linkscope.session import checkpoint_root, new_output_dir
+from linkscope.sinks.tables import read_segments, write_segments
 from linkscope.sinks.text import (
     count_line,
     read_by_segment,
+    read_count_files,
     sorted_shards as shard_rows,
     write_by_segment as write_segment_folders,
     write_counts as write_count_lines,
@@ -41,11 +43,14 @@ def sorted_shards(spark: SparkSession, base: str, num_files: int = 10) -> DataFr
 
 
 def write_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Anchor and host-anchor totals written as tab-separated lines, read back with their kind."""
+    """Anchor and host-anchor totals written as tab-separated lines, read back with their kind.
+
+    The anchor totals are summed from the host-anchor lines, so the crawl is read once.
+    """
     out = new_output_dir(spark, "write_counts")
-    anchors = Crawl(spark, base).anchors
-    write_count_lines(A.anchor_counts(anchors), f"{out}/plain")
-    write_count_lines(A.host_anchor_counts(anchors), f"{out}/host")
+    write_count_lines(A.host_anchor_counts(Crawl(spark, base).anchors), f"{out}/host")
+    by_host = read_count_files(spark, f"{out}/host", host_file=True)
+    write_count_lines(A.merge_counts(by_host, ("anchor",)), f"{out}/plain")
     reader = spark.read.option("lineSep", "\n")
     plain = reader.text(f"{out}/plain").select(F.lit("plain").alias("kind"), F.col("value").alias("line"))
     host = reader.text(f"{out}/host").select(F.lit("host").alias("kind"), F.col("value").alias("line"))
@@ -71,15 +76,5 @@ def write_by_segment(spark: SparkSession, base: str) -> DataFrame:
     """Per-segment anchor counts written one folder per segment and read back, ids as text."""
     out = new_output_dir(spark, "write_by_segment")
     counts = A.anchor_counts(Crawl(spark, base).anchors, by_segment=True)
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("segment_id")
-        .parquet(out)
-    )
-    return (
-        spark.read.schema("anchor string, count bigint, segment_id string")
-        .option("basePath", out)
-        .parquet(out)
-        .select("segment_id", "anchor", "count")
-    )
+    write_segments(counts.hint("rebalance", "segment_id"), out)
+    return read_segments(spark, out, counts.schema).select("segment_id", "anchor", "count")

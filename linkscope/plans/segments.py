@@ -82,14 +82,20 @@ def _manifest(spark: SparkSession, base: str) -> DataFrame:
     return S.resolve_segments(read_table(spark, base, "manifest_lines"))
 
 
-def incremental_anchor_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """Host-tracking anchor extraction of manifest segments not yet attempted; ledger rows appended."""
-    return _extraction(spark, base, "anchor").run(_manifest(spark, base))
+def incremental_anchor_extraction(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Host-tracking anchor extraction of manifest segments not yet attempted; ledger rows appended.
+
+    Name a lasting ``output`` folder to have later calls go on from this one.
+    """
+    return _extraction(spark, base, "anchor", output).run(_manifest(spark, base))
 
 
-def incremental_link_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """Resource-page extraction of segments not yet attempted in link mode; ledger rows appended."""
-    return _extraction(spark, base, "link").run(_manifest(spark, base))
+def incremental_link_extraction(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Resource-page extraction of segments not yet attempted in link mode; ledger rows appended.
+
+    Name a lasting ``output`` folder, one for each mode, to have later calls go on from this one.
+    """
+    return _extraction(spark, base, "link", output).run(_manifest(spark, base))
 
 
 def stop_and_resume_extraction(spark: SparkSession, base: str, stop_after: int = 1) -> DataFrame:

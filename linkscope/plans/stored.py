@@ -139,7 +139,7 @@ def release_anchor_counts(spark: SparkSession, base: str) -> DataFrame:
     new = _new_segment_counts(spark, base).select("anchor", "count")
     stored = C.read_counts(lines, kind="plain").select("anchor", "count")
     totals = A.apply_threshold(A.merge_counts(new.unionByName(stored), ("anchor",)), 5)
-    write_counts(totals, f"{out}/counts", NUM_FILES)
+    write_counts(totals, f"{out}/counts")
     return read_count_files(spark, f"{out}/counts", host_file=False)
 
 
@@ -151,7 +151,7 @@ def release_anchor_host_counts(spark: SparkSession, base: str) -> DataFrame:
     new = A.host_anchor_counts(Crawl(spark, base).anchors).select("host", "anchor")
     stored = C.read_counts(lines, kind="host").select("host", "anchor")
     totals = A.apply_threshold(A.anchor_host_counts(new.unionByName(stored)), 5)
-    write_counts(totals, f"{out}/counts", NUM_FILES)
+    write_counts(totals, f"{out}/counts")
     return read_count_files(spark, f"{out}/counts", host_file=False)
 
 
@@ -161,5 +161,5 @@ def release_resource_urls(spark: SparkSession, base: str) -> DataFrame:
     new = Crawl(spark, base).link_rich.select("source_url")
     stored = C.read_urls(read_table(spark, base, "url_lines")).select("source_url")
     urls = new.unionByName(stored).distinct()
-    write_lines(urls, out, F.col("source_url"), ["source_url"], NUM_FILES)
+    write_lines(urls, out, F.col("source_url"), ["source_url"])
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("source_url"))

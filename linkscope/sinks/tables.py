@@ -1,0 +1,25 @@
+"""Parquet tables with one folder for each crawl segment."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def write_segments(df: DataFrame, path: str) -> None:
+    """Write ``df`` by ``segment_id``, replacing only the segments it holds.
+
+    Rows stay in the task that made them: a WAT file belongs to one segment, so
+    a scan of archives writes about one file for each file it reads.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("segment_id")
+        .parquet(path)
+    )
+
+
+def read_segments(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read such a table back with the columns of ``schema``, segment ids as text."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(schema.names)

@@ -39,27 +39,25 @@ def write_lines(
     df: DataFrame,
     path: str,
     line: Column,
-    sort_keys: list[str] | None = None,
-    num_files: int = 1,
+    sort_keys: list[str],
+    num_files: int | None = None,
     compression: str | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write one text line per row into ``num_files`` key-sorted files.
+    """Write one text line per row into key-sorted files.
 
+    With ``num_files``, rows are split among so many files by a hash of the
+    keys; without it, by key ranges into as many files as the data needs.
     An existing folder is an error unless another ``mode`` is given.
     """
-    keys = sort_keys or []
-    if keys:
-        out = df.repartition(num_files, *keys).sortWithinPartitions(*keys)
-    else:
-        out = df.repartition(num_files)
-    writer = out.select(line.alias("value")).write.mode(mode).option("lineSep", "\n")
+    out = df.repartition(num_files, *sort_keys) if num_files else df.repartitionByRange(*sort_keys)
+    writer = out.sortWithinPartitions(*sort_keys).select(line.alias("value")).write.mode(mode).option("lineSep", "\n")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
-def write_counts(counts: DataFrame, path: str, num_files: int = 1) -> None:
+def write_counts(counts: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write counts as ``[host TAB] anchor TAB count`` lines, sorted by key."""
     keys = ["host", "anchor"] if "host" in counts.columns else ["anchor"]
     write_lines(counts, path, count_line(counts), keys, num_files)
@@ -84,10 +82,12 @@ def write_by_segment(
 
     Dynamic partition overwrite replaces only the folders of segments present
     in ``df`` and leaves other segments' folders intact, so segments can be
-    produced separately, re-run, and merged later.
+    produced separately, re-run, and merged later. Rows are first rebalanced by
+    segment: small segments get one file, large ones several of a good size.
     """
     writer = (
         df.select(line.alias("value"), "segment_id")
+        .hint("rebalance", "segment_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linkscope.operators import ledger as LG
@@ -9,6 +11,7 @@ from linkscope.plans.incremental import Extraction
 from linkscope.sinks.text import read_by_segment
 from linkscope.sources import segments as S
 from linkscope.sources.tables import read_table, wat_records
+from tests.helpers import RECORD_SCHEMA, record, wat_payload
 
 
 def _setup(spark, base, scratch, mode="anchor"):
@@ -50,6 +53,43 @@ def test_stop_file_is_honoured(spark, sf0001, scratch):
     assert run.run(_manifest(spark, sf0001)).count() == 0
 
 
+SUFFIXES = [("co.uk", 2)]
+
+
+def _small_crawl(spark, folder):
+    """A made-up crawl: a page with one external link, and one unreadable record."""
+    link = {"path": "A@/href", "url": "http://b.org/", "text": "Read  More"}
+    good = record("r1", "7.10", wat_payload("response", "http://a.com/", [link]))
+    spark.createDataFrame(SUFFIXES, "suffix string, labels int").write.parquet(f"{folder}/domain_suffixes.parquet")
+    return spark.createDataFrame([good, record("r2", "7.10", "{", offset=9)], RECORD_SCHEMA)
+
+
+def test_redoing_a_segment_doubles_nothing(spark, scratch):
+    run = Extraction(spark=spark, base=scratch, records=_small_crawl(spark, scratch), output=f"{scratch}/out")
+    for _ in range(2):
+        run._extract(["7.10"])
+    assert [tuple(r) for r in read_by_segment(spark, f"{scratch}/out/data").collect()] == [("a.com\tread more\t1", "7.10")]
+    assert [r.record_id for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == ["r2"]
+
+
+def test_each_failure_keeps_its_error(spark, scratch):
+    records = _small_crawl(spark, scratch)
+    broken = records.limit(1).withColumns({"segment_id": F.lit("8.0"), "payload": F.raise_error(F.lit("bad disk")).cast("string")})
+    run = Extraction(spark=spark, base=scratch, records=records.union(broken), output=f"{scratch}/out")
+    segments = spark.createDataFrame([("7.10",), ("8.0",), ("9.0",)], "segment_id string")
+    assert {tuple(r)[::2] for r in run.run(segments).collect()} == {("7.10", "done"), ("8.0", "failed"), ("9.0", "failed")}
+    errors = {r.segment_id: r.error for r in spark.read.parquet(run.ledger_path).collect()}
+    assert errors["7.10"] is None and "bad disk" in errors["8.0"] and errors["9.0"] == "no WAT records"
+
+
+def test_missing_shared_table_fails_the_run(spark, scratch):
+    records = _small_crawl(spark, scratch)
+    run = Extraction(spark=spark, base=f"{scratch}/nowhere", records=records, output=f"{scratch}/out")
+    with pytest.raises(AnalysisException):
+        run.run(spark.createDataFrame([("7.10",)], "segment_id string"))
+    assert run.ledger().count() == 0
+
+
 def test_pending_respects_exact_ids(spark):
     segments = spark.createDataFrame([("1.20", "u1"), ("1.2", "u2"), ("3.0", "u3")], "segment_id string, segment_uri string")
     ledger = spark.createDataFrame(
