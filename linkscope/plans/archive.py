@@ -1,22 +1,26 @@
-"""The four end-to-end jobs over files: WAT archives in, text outputs out.
+"""The end-to-end jobs over files: WAT archives in, text outputs out.
 
 These are what a crawl run calls directly, with paths or globs Spark can open
 (object stores, HDFS, local folders):
 
 - :func:`extract_anchors_from_wat` — per-segment anchor (or host-anchor) counts;
 - :func:`extract_resource_pages_from_wat` — per-segment gzip URL lists;
+- :func:`extract_manifest` — both of these for every segment of a manifest, resumable;
 - :func:`aggregate_anchor_files` — merge stored count files into release totals;
 - :func:`aggregate_url_files` — merge stored URL lists into one distinct list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import anchors as A
 from linkscope.plans.context import Crawl
 from linkscope.plans.extract import extract_anchor_segments, extract_resource_segments
+from linkscope.plans.incremental import Extraction
 from linkscope.session import new_output_dir
 from linkscope.sinks.text import write_counts, write_lines
 from linkscope.sources import counts as C
@@ -66,6 +70,29 @@ def extract_resource_pages_from_wat(
     extract_resource_segments(crawl, output, rejects)
 
 
+def extract_manifest(
+    spark: SparkSession,
+    tables: str,
+    segments: DataFrame,
+    output: str,
+    keywords: Sequence[str] = Crawl.keywords,
+    min_links: int = Crawl.min_links,
+) -> DataFrame:
+    """Extract host anchors and resource pages from all archives of a manifest.
+
+    ``segments`` has ``segment_id`` and ``wat_glob``; ``tables`` holds the suffix
+    table. Outputs and ledgers stay in ``output``, where a later call goes on with
+    the segments not yet attempted. Returns what became of each segment and mode.
+    """
+    runs = [
+        Extraction(spark, tables, None, f"{output}/{mode}", mode, keywords=keywords, min_links=min_links)
+        for mode in ("anchor", "link")
+    ]
+    for run in runs:
+        run.run(segments)
+    return runs[0].report().unionByName(runs[1].report())
+
+
 def aggregate_anchor_files(
     spark: SparkSession,
     paths: str | list[str],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,13 @@ class Crawl:
     ``records`` defaults to the stored ``wat_records`` table in ``base``; pass
     a scan of WAT files (:func:`linkscope.sources.wat.read_wat`) to run on
     archives instead. Every property is a lazy DataFrame, so a job only plans
-    the stages it uses.
+    the stages it uses. Resource pages are those whose URL has one of
+    ``keywords`` and that carry at least ``min_links`` external links.
     """
 
+    keywords: Sequence[str] = ("resources", "links")
+    min_links: int = 5
+
     def __init__(self, spark: SparkSession, base: str, records_df: DataFrame | None = None):
         self.spark = spark
         self.base = base
@@ -65,6 +70,6 @@ class Crawl:
     @cached_property
     def link_rich(self) -> DataFrame:
         candidates = links.with_annotated_links(
-            records.resource_candidates(self.pages), self.suffixes
+            records.resource_candidates(self.pages, self.keywords), self.suffixes
         )
-        return links.link_rich_pages(candidates)
+        return links.link_rich_pages(candidates, self.min_links)

@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import socket
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,29 +25,35 @@ from pyspark.sql import functions as F
 from linkscope.operators.ledger import pending_segments
 from linkscope.plans.context import Crawl
 from linkscope.plans.extract import extract_anchor_segments, extract_resource_segments
-from linkscope.session import path_exists
+from linkscope.session import matching_files, path_exists
+from linkscope.sinks.text import read_by_segment
 from linkscope.sources.tables import domain_suffixes
+from linkscope.sources.wat import read_wat
 
 LEDGER_SCHEMA = (
     "segment_id string, mode string, status string, recorded_at timestamp, "
     "host_name string, run_id string, error string"
 )
 
+NO_INPUT = "no WAT records"
+
 
 @dataclass
 class Extraction:
     """One resumable extraction setup.
 
-    ``records`` holds WAT records of every segment (a file scan or a stored
-    table); ``history`` is any ledger kept before this one (read only);
+    ``records`` is a stored table of every segment's WAT records; without it,
+    each batch opens just the archives that its segments' ``wat_glob`` names.
+    ``history`` is any ledger kept before this one (read only);
     ``output`` receives ``<output>/data`` (segment folders), ``<output>/pages``
     (parsed records), ``<output>/rejects`` and ``<output>/ledger``. ``stop_file``, when it exists, stops the run
     between batches; ``should_stop`` is the same check as a callback.
+    ``keywords`` and ``min_links`` say what a resource page is (``link`` mode).
     """
 
     spark: SparkSession
     base: str
-    records: DataFrame
+    records: DataFrame | None
     output: str
     mode: str = "anchor"
     history: DataFrame | None = None
@@ -55,6 +61,9 @@ class Extraction:
     batch_size: int = 8
     stop_file: str | None = None
     should_stop: Callable[[list[str]], bool] | None = None
+    keywords: Sequence[str] = Crawl.keywords
+    min_links: int = Crawl.min_links
+    _archives: dict[str, set[str]] = field(default_factory=dict, init=False)
 
     @property
     def ledger_path(self) -> str:
@@ -89,8 +98,12 @@ class Extraction:
 
     def _extract(self, segment_ids: list[str]) -> None:
         mine = F.col("segment_id").isin(segment_ids)
-        crawl = Crawl(self.spark, self.base, self.records.filter(mine))
-        crawl.suffixes = self._suffixes
+        if self.records is None:
+            records = read_wat(self.spark, sorted(set().union(*map(self._archives.get, segment_ids))))
+        else:
+            records = self.records.filter(mine)
+        crawl = Crawl(self.spark, self.base, records)
+        crawl.suffixes, crawl.keywords, crawl.min_links = self._suffixes, self.keywords, self.min_links
         crawl.keep_pages(f"{self.output}/pages")
         crawl.classified = crawl.classified.filter(mine)
         data = f"{self.output}/data"
@@ -115,7 +128,7 @@ class Extraction:
 
     def _run_batch(self, batch: list[str], present: set[str], run_id: str) -> None:
         with_records = [s for s in batch if s in present]
-        errors: dict[str, str | None] = {s: "no WAT records" for s in batch if s not in present}
+        errors: dict[str, str | None] = {s: NO_INPUT for s in batch if s not in present}
         if with_records:
             try:
                 self._extract(with_records)
@@ -131,6 +144,17 @@ class Extraction:
         if errors:
             self._record(errors, run_id)
 
+    def _present(self, segments: DataFrame, ids: list[str]) -> set[str]:
+        """Which segments have input: archives to open, or stored records."""
+        mine = F.col("segment_id").isin(ids)
+        if self.records is not None:
+            return {r[0] for r in self.records.filter(mine).select("segment_id").distinct().collect()}
+        self._archives = {}
+        for segment, pattern in segments.filter(mine).select("segment_id", "wat_glob").distinct().collect():
+            if files := matching_files(self.spark, pattern):
+                self._archives.setdefault(segment, set()).update(files)
+        return set(self._archives)
+
     def run(self, segments: DataFrame) -> DataFrame:
         """Extract the pending segments of ``segments``; return the ledger rows appended."""
         run_id = uuid.uuid4().hex
@@ -139,13 +163,7 @@ class Extraction:
         )
         # The manifest is small (one row per segment); only it reaches the driver.
         ids = sorted(r[0] for r in pending.collect())
-        present = {
-            r[0]
-            for r in self.records.filter(F.col("segment_id").isin(ids))
-            .select("segment_id")
-            .distinct()
-            .collect()
-        } if ids else set()
+        present = self._present(segments, ids) if ids else set()
         if present:
             self._suffixes  # a missing or unreadable table is no segment's fault
         done: list[str] = []
@@ -157,6 +175,25 @@ class Extraction:
             done.extend(batch)
         return self.appended(run_id)
 
+    def report(self) -> DataFrame:
+        """Each segment of this output folder: its last status, why it failed
+        (``no_files``, ``unreadable`` or ``job_failed``), and the rows written for it."""
+        if not path_exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], "segment_id string, mode string, status string, reason string, output_rows long")
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        last = ledger.groupBy("segment_id", "mode").agg(F.max_by(F.struct("status", "error"), "recorded_at").alias("last"))
+        error = F.col("last.error")
+        reason = (
+            F.when(error == NO_INPUT, "no_files")
+            .when(error.rlike("FAILED_READ_FILE|EOFException|ZipException"), "unreadable")
+            .when(error.isNotNull(), "job_failed")
+        )
+        outcomes = last.select("segment_id", "mode", "last.status", reason.alias("reason"))
+        if not path_exists(self.spark, f"{self.output}/data"):
+            return outcomes.withColumn("output_rows", F.lit(0).cast("long"))
+        written = read_by_segment(self.spark, f"{self.output}/data").groupBy("segment_id").agg(F.count("*").alias("output_rows"))
+        return outcomes.join(written, "segment_id", "left").fillna(0, ["output_rows"])
+
     def appended(self, run_id: str) -> DataFrame:
         if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], "segment_id string, mode string, status string")

@@ -73,6 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that a glob pattern names, on any file system Spark can open."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     jvm = spark.sparkContext._jvm
