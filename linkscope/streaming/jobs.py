@@ -8,7 +8,9 @@ count fully, as the totals are over all time, not event-time windows.
 Running totals use Spark's streaming aggregation (state store) in update
 mode. Each micro-batch's updated totals are written to ``<sink>/batch_id=N``
 with overwrite, so a replayed batch rewrites the same folder (exactly once);
-the current totals are the latest value per key across batch folders.
+the current totals are the latest value per key across batch folders. Keys are
+kept in RocksDB, on disk, since all ever seen stay in the state. Records that
+cannot be read go to a quarantine table by a stream of their own.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkscope.operators import anchors as A
+from linkscope.operators import records as R
 from linkscope.plans.context import Crawl
 from linkscope.session import new_output_dir, path_exists
 from linkscope.sources.tables import read_table, stream_source
@@ -42,10 +45,18 @@ def _upsert_batches(sink: str):
     return write
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def start_running_counts(
     counts: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start a streaming aggregation whose updated totals land in ``sink`` per batch."""
+    _keep_state_on_disk(counts.sparkSession)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -81,11 +92,34 @@ def running_anchor_counts(
     return start_running_counts(counts, f"{output}/totals", f"{output}/checkpoint")
 
 
+def quarantine_rejects(
+    spark: SparkSession,
+    base: str,
+    source: str,
+    output: str,
+    max_files: int | None = None,
+    glob: str | None = None,
+) -> StreamingQuery:
+    """Append the unreadable records of a WAT record stream to ``<output>/rejects``,
+    each once, with the reason. Its progress is its own, apart from the totals'."""
+    schema = read_table(spark, base, "wat_records").schema
+    rejects = R.wat_rejects(file_stream(spark, source, schema, max_files, glob))
+    return (
+        rejects.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{output}/rejects-checkpoint")
+        .option("path", f"{output}/rejects")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def _run_anchor_totals(spark: SparkSession, base: str, track_hosts: bool) -> DataFrame:
     out = new_output_dir(spark, "streaming_host_anchor_counts" if track_hosts else "streaming_anchor_counts")
     source, glob = stream_source(spark, base, "wat_records")
-    query = running_anchor_counts(spark, base, source, out, track_hosts, glob=glob)
-    query.awaitTermination()
+    rejects = quarantine_rejects(spark, base, source, out, glob=glob)
+    running_anchor_counts(spark, base, source, out, track_hosts, glob=glob).awaitTermination()
+    rejects.awaitTermination()
     keys = ["host", "anchor"] if track_hosts else ["anchor"]
     return current_totals(spark, f"{out}/totals", keys)
 
@@ -150,6 +184,7 @@ def dedup_urls(
     new URL once.
     """
     schema = read_table(spark, base, "url_lines").schema
+    _keep_state_on_disk(spark)
     urls = file_stream(spark, source, schema, max_files, glob).select(F.col("line").alias("source_url")).dropDuplicates(["source_url"])
     return (
         urls.writeStream.outputMode("append")

@@ -86,3 +86,27 @@ def test_aggregate_url_files_reads_gzip_and_plain(spark, scratch):
         fh.write("http://a.com/links#x\n")
     urls = archive.aggregate_url_files(spark, os.path.join(scratch, "links", "*"), os.path.join(scratch, "out"))
     assert sorted(r.source_url for r in urls.collect()) == ["http://a.com/Links", "http://a.com/links", "http://a.com/links#x"]
+
+
+def test_manifest_run_continues_past_bad_segments(spark, scratch):
+    _write_wat(scratch)
+    segments = os.path.join(scratch, "crawl-data/R/segments")
+    # A second segment whose only archive is a copy cut short.
+    os.makedirs(f"{segments}/8.0/wat")
+    with open(f"{segments}/{SEG}/wat/f.warc.wat.gz", "rb") as whole, open(f"{segments}/8.0/wat/f.warc.wat.gz", "wb") as cut:
+        cut.write(whole.read()[:-10])
+    spark.createDataFrame([("co.uk", 2)], "suffix string, labels int").write.parquet(f"{scratch}/domain_suffixes.parquet")
+    manifest = spark.createDataFrame([(s, f"{segments}/{s}/wat/*.wat.gz") for s in (SEG, "8.0", "9.0")], "segment_id string, wat_glob string")
+
+    def run():
+        return sorted(map(tuple, archive.extract_manifest(spark, scratch, manifest, f"{scratch}/out", ["links"], 3).collect()))
+
+    first = run()
+    assert first == [
+        (SEG, "anchor", "done", None, 3), (SEG, "link", "done", None, 1),
+        ("8.0", "anchor", "failed", "unreadable", 0), ("8.0", "link", "failed", "unreadable", 0),
+        ("9.0", "anchor", "failed", "no_files", 0), ("9.0", "link", "failed", "no_files", 0),
+    ]
+    ledgers = [sorted(os.listdir(f"{scratch}/out/{mode}/ledger")) for mode in ("anchor", "link")]
+    assert run() == first
+    assert [sorted(os.listdir(f"{scratch}/out/{mode}/ledger")) for mode in ("anchor", "link")] == ledgers

@@ -4,6 +4,7 @@ import os
 import shutil
 
 from linkscope.operators import anchors as A
+from linkscope.operators import records as R
 from linkscope.plans.context import Crawl
 from linkscope.streaming import jobs as S
 
@@ -34,6 +35,19 @@ def test_running_anchor_counts_survive_restart(spark, sf0001, scratch):
     assert got == want
 
 
+def test_rejects_are_quarantined_once_across_restarts(spark, sf001, scratch):
+    arrivals = os.path.join(scratch, "arrivals")
+    os.makedirs(arrivals)
+    staged, files = _split_files(spark, sf001, "wat_records", scratch, 2)
+    for f in files:
+        shutil.copy(os.path.join(staged, f), arrivals)
+        S.quarantine_rejects(spark, sf001, arrivals, scratch).awaitTermination()
+    S.quarantine_rejects(spark, sf001, arrivals, scratch).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect())
+    want = sorted(tuple(r) for r in R.wat_rejects(Crawl(spark, sf001).records).collect())
+    assert got == want and got
+
+
 def test_url_dedup_never_repeats(spark, sf0001, scratch):
     arrivals = os.path.join(scratch, "urls")
     os.makedirs(arrivals)
