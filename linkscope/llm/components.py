@@ -19,13 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
 
+    def open_nodes(pairs: DataFrame) -> DataFrame:
+        """Nodes with two smaller neighbours, or with smaller and larger ones."""
+        ends = pairs.selectExpr("inline(array(named_struct('node', u, 'low', 1, 'high', 0), named_struct('node', v, 'low', 0, 'high', 1)))")
+        return ends.groupBy("node").agg(F.sum("low").alias("low"), F.max("high").alias("high")).where("low > 1 or low = 1 and high = 1")
+
     current = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "edges")
-    before = None
     while True:
-        size = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if size == before:
+        if open_nodes(current).isEmpty():
             return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = size
         both = current.union(current.select("v", "u")).toDF("u", "v")
         large = both.join(smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = stored(large, "edges")
