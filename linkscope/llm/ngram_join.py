@@ -95,32 +95,32 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose whole shingle sets overlap enough."""
+    """The pairs (a, b) of document ids whose whole shingle sets overlap enough.
+
+    Texts travel to their partners, as they compress to less than half of their
+    shingle hashes.
+    """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(likely.value[_id_hashes(batch.column(0)) % np.uint64(ORDER_BUCKETS)]))
-            sets = [h.tobytes() for h in shingle_sets(batch.column(1), words)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            yield batch.filter(pa.array(likely.value[_id_hashes(batch.column(0)) % np.uint64(ORDER_BUCKETS)]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            for x, y in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words)):
                 both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     # Most documents have no partner; a table of the others' hashed ids, of fixed
     # size, leaves them out before the join.
     likely = docs.sparkSession.sparkContext.broadcast(bucket_counts(wanted, lambda batch: _id_hashes(batch.column(0))) > 0)
-    sets = docs.where("doc_id is not null").mapInArrow(gather, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
-    sets = stored(sets, "shingles")
-    sides = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    texts = docs.where("doc_id is not null").mapInArrow(gather, "doc_id long, text string")
+    sides = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return sides.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
@@ -143,15 +143,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(_signatures(docs, words, percent), "signatures")
+    signed = stored(_signatures(docs, words, percent).withColumn("start", F.xxhash64("n", "first")), "signatures")
     key = ["n", "low", "high"]
-    classes = signed.where("n > 0 and doc_id is not null").groupBy(key).agg(F.min("doc_id").alias("id"), F.first("first").alias("first"))
-    classes = stored(classes.withColumn("start", F.xxhash64("n", "first")), "classes")
-    groups = classes.groupBy("n", "start").agg(F.min("id").alias("group"), F.first("first").alias("first"))
-    members = classes.join(groups.select("n", "start", "group"), ["n", "start"]).select("id", "group")
-    members = stored(members, "members")
-
-    places = groups.select("group", "n", F.posexplode("first").alias("at", "shingle"))
+    usable = signed.where("n > 0 and doc_id is not null")
+    classes = stored(usable.groupBy(*key, "start").agg(F.min("doc_id").alias("id")), "classes")
+    groups = classes.groupBy("n", "start").agg(F.min("id").alias("group"))
+    members = stored(classes.join(groups, ["n", "start"]).select("id", "group"), "members")
+
+    # Most shingles are in one text only; they go before the rest of a row moves.
+    repeated = usable.select(F.explode("first").alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle")
+    leads = usable.withColumnRenamed("doc_id", "group").join(groups, ["group", "n", "start"])
+    places = leads.select("group", "n", F.posexplode("first").alias("at", "shingle")).join(stored(repeated, "repeated"), "shingle")
+    places = stored(places, "places")
     earliest = places.groupBy("shingle").agg(F.min(F.struct("at", "group", "n")).alias("lead"), F.count("*").alias("groups")).where("groups > 1")
     # Stored, so that Spark can split the join where very many texts hold a shingle.
     earliest = stored(earliest, "earliest")
