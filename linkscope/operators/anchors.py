@@ -15,12 +15,13 @@ from linkscope.operators.links import external_link_array
 
 
 def external_anchors(annotated: DataFrame) -> DataFrame:
-    """One row per external link with text: ``segment_id, host, source_domain, target_domain, anchor``."""
+    """One row per external link with text: ``segment_id, host, target_host, target_domain, anchor``."""
     return annotated.select(
         "segment_id", "host", F.explode(external_link_array(require_text=True)).alias("l")
     ).select(
         "segment_id",
         "host",
+        F.col("l")["target_host"].alias("target_host"),
         F.col("l")["target_domain"].alias("target_domain"),
         normalize_anchor(F.col("l")["text"]).alias("anchor"),
     )
@@ -88,16 +89,59 @@ def top_anchors(counts: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def target_domain_anchor_counts(anchors: DataFrame) -> DataFrame:
-    """Links and distinct source hosts per (target_domain, anchor)."""
-    per_host = anchors.groupBy("target_domain", "anchor", "host").agg(
+def target_anchor_counts(anchors: DataFrame, target: str = "target_domain") -> DataFrame:
+    """Links and distinct source hosts per anchor and ``target`` (a domain or host column)."""
+    per_host = anchors.groupBy(target, "anchor", "host").agg(
         F.count(F.lit(1)).alias("links")
     )
-    return per_host.groupBy("target_domain", "anchor").agg(
+    return per_host.groupBy(target, "anchor").agg(
         F.sum("links").alias("links"), F.count(F.lit(1)).alias("hosts")
     )
 
 
+def target_word_hosts(anchors: DataFrame) -> DataFrame:
+    """Distinct source hosts that link to each target domain with an anchor holding each word."""
+    words = anchors.select("target_domain", "host", F.explode(F.split("anchor", " ")).alias("word"))
+    return words.where("word != ''").distinct().groupBy("target_domain", "word").agg(F.count(F.lit(1)).alias("hosts"))
+
+
+def characteristic_words(word_hosts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that most tell each target domain from the others.
+
+    ``word_hosts`` is a stored result of :func:`target_word_hosts`, since it is
+    read several times. A word scores its hosts times the logarithm of how rare
+    it is among the domains. Spark keeps the best ``k`` rows of each domain in
+    every task before it moves them.
+    """
+    domains = word_hosts.agg(F.count_distinct("target_domain")).first()[0]
+    spread = word_hosts.groupBy("word").agg(F.count(F.lit(1)).alias("domains"))
+    score = F.round(F.col("hosts") * F.log(F.lit(float(domains)) / F.col("domains")), 9)
+    best = Window.partitionBy("target_domain").orderBy(F.col("score").desc(), "word")
+    scored = word_hosts.join(spread, "word").withColumn("score", score)
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("target_domain", F.col("rank").cast("int").alias("rank"), "word", "hosts", "score")
+
+
+def paired_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The totals of each anchor in two crawls, null where it is absent."""
+    both = old.withColumnRenamed("count", "old_count").join(new.withColumnRenamed("count", "new_count"), "anchor", "full")
+    return both.select("anchor", "old_count", "new_count")
+
+
+def anchor_changes(pairs: DataFrame) -> DataFrame:
+    """Whether each anchor is new, gone, or has a greater or smaller share of all links.
+
+    ``pairs`` is a stored result of :func:`paired_counts`, since it is read twice.
+    """
+    totals = pairs.agg(F.sum("old_count"), F.sum("new_count")).first()
+    old, new = (F.coalesce(F.try_divide(F.col(c), F.lit(t).cast("bigint")), F.lit(0.0))
+                for c, t in zip(("old_count", "new_count"), totals))
+    change = (F.when(F.col("old_count").isNull(), "new").when(F.col("new_count").isNull(), "gone")
+              .when(new > old, "up").when(new < old, "down").otherwise("same"))
+    return pairs.select("anchor", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("old_count", "new_count")),
+                        old.alias("old_share"), new.alias("new_share"), change.alias("change"))
+
+
 def approx_anchor_host_counts(anchors: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct source hosts per anchor.
 

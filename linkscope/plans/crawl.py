@@ -204,7 +204,19 @@ def anchor_host_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def target_domain_anchor_counts(spark: SparkSession, base: str) -> DataFrame:
     """Anchor texts other sites use for each target domain, with links and distinct hosts."""
-    return A.target_domain_anchor_counts(Crawl(spark, base).anchors)
+    return A.target_anchor_counts(Crawl(spark, base).anchors)
+
+
+def anchor_counts_by_target_host(spark: SparkSession, base: str) -> DataFrame:
+    """Anchor texts other sites use for each target host, with links and distinct hosts."""
+    return A.target_anchor_counts(Crawl(spark, base).anchors, "target_host")
+
+
+def site_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Each site's ten most characteristic words, from the links of others to it."""
+    out = new_output_dir(spark, "site_keywords")
+    A.target_word_hosts(Crawl(spark, base).anchors).write.parquet(out)
+    return A.characteristic_words(spark.read.parquet(out))
 
 
 def top_external_anchors(spark: SparkSession, base: str) -> DataFrame:

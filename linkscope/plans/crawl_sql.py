@@ -135,7 +135,7 @@ external_links AS (
   WHERE target_domain <> source_domain
 ),
 anchors AS (
-  SELECT segment_id, host, target_domain, {_anchor('text')} AS anchor
+  SELECT segment_id, host, target_host, target_domain, {_anchor('text')} AS anchor
   FROM external_links WHERE text IS NOT NULL
 ),
 parsed AS (
@@ -190,6 +190,20 @@ TARGET_DOMAIN_ANCHOR_COUNTS_SQL = _q(
     "SELECT target_domain, anchor, count(*) AS links, count(DISTINCT host) AS hosts "
     "FROM anchors GROUP BY target_domain, anchor"
 )
+TARGET_HOST_ANCHOR_COUNTS_SQL = _q(
+    "SELECT target_host, anchor, count(*) AS links, count(DISTINCT host) AS hosts "
+    "FROM anchors GROUP BY target_host, anchor"
+)
+SITE_KEYWORDS_SQL = _q(
+    """SELECT target_domain, rank, word, hosts, score FROM (
+      SELECT *, row_number() OVER (PARTITION BY target_domain ORDER BY score DESC, word) AS rank FROM (
+        SELECT target_domain, word, hosts, round(hosts * ln(
+          (SELECT count(DISTINCT target_domain) FROM word_hosts) / count(*) OVER (PARTITION BY word)), 9) AS score
+        FROM word_hosts)) WHERE rank <= 10""".replace("word_hosts", """(
+          SELECT target_domain, word, count(DISTINCT host) AS hosts
+          FROM (SELECT target_domain, host, unnest(string_split(anchor, ' ')) AS word FROM anchors)
+          WHERE word <> '' GROUP BY target_domain, word)""")
+)
 SEGMENT_ANCHOR_COUNTS_SQL = _q(
     "SELECT segment_id, anchor, count(*) AS count FROM anchors GROUP BY segment_id, anchor"
 )

@@ -41,6 +41,13 @@ def merge_counts(spark: SparkSession, base: str) -> DataFrame:
     return A.merge_counts(C.read_counts(_lines(spark, base), kind="plain"), ("anchor",))
 
 
+def anchor_changes(spark: SparkSession, base: str) -> DataFrame:
+    """External anchors of the crawl in ``wat_records`` against the older one in the stored counts."""
+    out = new_output_dir(spark, "anchor_changes")
+    A.paired_counts(merge_counts(spark, base), A.anchor_counts(Crawl(spark, base).anchors)).write.parquet(out)
+    return A.anchor_changes(spark.read.parquet(out))
+
+
 def merge_host_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stored per-segment host-anchor counts summed across segments."""
     return A.merge_counts(C.read_counts(_lines(spark, base), kind="host"), ("host", "anchor"))

@@ -98,3 +98,12 @@ RELEASE_HOSTS_PER_ANCHOR_ABOVE_FIVE_SQL = _q(
 RELEASE_RESOURCE_URLS_SQL = _q(
     "SELECT source_url FROM link_rich UNION SELECT line AS source_url FROM url_lines"
 )
+ANCHOR_CHANGES_SQL = _q(
+    """SELECT anchor, coalesce(o, 0) AS old_count, coalesce(n, 0) AS new_count,
+      coalesce(o / sum(o) OVER (), 0) AS old_share, coalesce(n / sum(n) OVER (), 0) AS new_share,
+      CASE WHEN o IS NULL THEN 'new' WHEN n IS NULL THEN 'gone'
+           WHEN n / sum(n) OVER () > o / sum(o) OVER () THEN 'up'
+           WHEN n / sum(n) OVER () < o / sum(o) OVER () THEN 'down' ELSE 'same' END AS change
+    FROM (SELECT anchor, CAST(sum(count) AS BIGINT) AS o FROM stored WHERE NOT host_file GROUP BY anchor)
+    FULL JOIN (SELECT anchor, count(*) AS n FROM anchors GROUP BY anchor) USING (anchor)"""
+)

@@ -19,6 +19,9 @@ CASES = [
     (crawl.resource_pages_by_domain, crawl_sql.RESOURCE_PAGES_BY_DOMAIN_SQL),
     (crawl.top_external_anchors, crawl_sql.TOP_EXTERNAL_ANCHORS_SQL),
     (crawl.target_domain_anchor_counts, crawl_sql.TARGET_DOMAIN_ANCHOR_COUNTS_SQL),
+    (crawl.anchor_counts_by_target_host, crawl_sql.TARGET_HOST_ANCHOR_COUNTS_SQL),
+    (crawl.site_keywords, crawl_sql.SITE_KEYWORDS_SQL),
+    (stored.anchor_changes, stored_sql.ANCHOR_CHANGES_SQL),
     (crawl.url_parts_table, crawl_sql.URL_PARTS_SQL),
     (crawl.paid_level_domains, crawl_sql.PAID_LEVEL_DOMAINS_SQL),
     (crawl.normalize_anchors, crawl_sql.NORMALIZE_ANCHORS_SQL),
