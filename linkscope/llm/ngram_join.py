@@ -166,9 +166,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     members = members.join(hubs, members.id == hubs.node, "left").select("id", "group", F.coalesce("component", "id").alias("hub"))
     members = stored(members, "members")
-    span = members.groupBy("group").agg(F.min("hub").alias("least"), F.max("hub").alias("most"))
-    open_places = shared.where("groups > 2").select("shingle", "group", "n", "at").join(span, "group")
-    mixed = open_places.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m")).where("l < m").select("shingle")
+    span = members.groupBy("group").agg(F.min("hub").alias("least"), F.max("hub").alias("most"), F.count("*").alias("classes"))
+    open_places = shared.select("shingle", "group", "n", "at").join(span, "group")
+    # Where only two classes hold a shingle, they have been compared already.
+    mixed = open_places.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m"), F.sum("classes").alias("c")).where("l < m and c > 2").select("shingle")
     open_places = stored(open_places.join(mixed, "shingle"), "shared")
     x, y = open_places.alias("x"), open_places.alias("y")
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))

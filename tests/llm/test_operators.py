@@ -54,6 +54,23 @@ def test_similar_documents_of_an_empty_table(docs):
     assert ngram_join.similar_documents(docs.where("false")).collect() == []
 
 
+def test_chains_of_near_copies(spark, monkeypatch):
+    """Whatever the order of the shingles, each text links to the next one's copy."""
+    monkeypatch.setattr(ngram_join, "shingle_frequencies", lambda texts, words: np.zeros(ngram_join.ORDER_BUCKETS, np.uint64))
+    texts = {}
+    for chain in range(60):
+        words = [f"c{chain}w{i}" for i in range(70)]
+        for step, place in enumerate((None, 20, 45)):
+            if place:
+                words[place] = "changed"
+            texts[3 * chain + step] = " ".join(words)
+    sets = {i: shingles(t, 3) for i, t in texts.items()}
+    alike = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
+    assert alike == {(i, i + 1) for i in texts if i % 3 < 2}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 3, 90).collect()} == {i: i - i % 3 for i in texts}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     assert dict(connected_components(edges).collect()) == {i: 0 for i in range(1, 41)} | {100: 90}
