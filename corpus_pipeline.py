@@ -26,9 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group with similar wording."""
+    """One document, that of the smallest doc_id, of each group with similar wording.
+
+    Rows without a doc_id are in no group and stay. Of rows that are equal in
+    doc_id and text, with or without a doc_id, one stays.
+    """
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    named = docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

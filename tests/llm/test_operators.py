@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkscope.llm import containment, fingerprints, languages, licenses, ngram_join, packing, pseudonyms, quality, repeated_spans, urls
 from linkscope.llm.components import connected_components
 
@@ -71,6 +72,14 @@ def test_chains_of_near_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 3, 90).collect()} == {i: i - i % 3 for i in texts}
 
 
+def test_one_of_similar_documents_stays(spark, docs):
+    """Also rows without a doc_id, and one of those equal in doc_id and text."""
+    more = docs.union(docs.where("doc_id is null")).union(docs.where("doc_id is null").withColumn("text", F.lit("no number")))
+    kept = corpus_pipeline.keep_one_of_similar(spark, more, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted({(i or 0, t or "") for i, t, *_ in TEXTS if i not in (2, 3)} | {(0, "no number")})
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     assert dict(connected_components(edges).collect()) == {i: 0 for i in range(1, 41)} | {100: 90}
