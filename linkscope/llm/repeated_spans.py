@@ -1,8 +1,9 @@
 """Removal of passages that occur earlier in the corpus, by spans of sentences.
 
-Every run of consecutive sentences is hashed, runs that occur more than once are
-found over the whole corpus, and the sentences of all but the first occurrence
-are taken out.
+The shortest runs of consecutive sentences that begin and that end with each
+sentence are hashed, runs that occur more than once are found over the whole
+corpus, and the sentences of all but the first occurrence are taken out. Such
+runs cover every repeated passage of enough sentences and words to both its ends.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def _sentence_starts(data: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.
 def sentence_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """(row, start byte, end byte, hash, second hash) of every run, in blocks of rows.
 
-    From each sentence there is the shortest run with enough sentences and
-    words; a text too short for any is one run.
+    For each sentence there are the shortest run that begins and the shortest
+    one that ends with it and has enough sentences and words; a text too short
+    for any is one run.
     """
     for first_row, data, rows in chunks(column):
         at = word_starts(data, rows)
@@ -54,15 +56,18 @@ def sentence_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         words, owner = word_hashes(data, rows, at)
         starts = _sentence_starts(data, owner, at)
         whose = owner[starts]
+        ends = np.append(starts[1:], len(words))
         i = np.arange(len(starts))
+        text_first, text_last = np.searchsorted(whose, whose, "left"), np.searchsorted(whose, whose, "right") - 1
         last = np.maximum(np.searchsorted(starts, starts + RUN_WORDS - 1, "right") - 1, i + RUN_SENTENCES - 1)
-        end_of_text = np.searchsorted(whose, whose, "right") - 1
-        reach = np.minimum(np.append(starts, len(words))[np.minimum(last, len(starts) - 1) + 1], len(words))
-        fits = (last <= end_of_text) & (reach - starts >= RUN_WORDS)
-        whole = (np.searchsorted(whose, whose, "left") == i) & ~fits
-        last = np.where(whole, end_of_text, last)
-        i = np.flatnonzero(fits | whole)
-        a, b = starts[i], np.append(starts, len(words))[last[i] + 1]
+        fits = (last <= text_last) & (ends[np.minimum(last, len(ends) - 1)] - starts >= RUN_WORDS)
+        whole = (text_first == i) & ~fits
+        last = np.where(whole, text_last, last)
+        first = np.minimum(np.searchsorted(starts, ends - RUN_WORDS, "right") - 1, i - RUN_SENTENCES + 1)
+        begins, closes = fits | whole, first >= text_first
+        runs = np.unique(np.concatenate([i[begins] * len(i) + last[begins], first[closes] * len(i) + i[closes]]))
+        i, last = runs // len(i), runs % len(i)
+        a, b = starts[i], ends[last]
         up, down = power_tables(len(words) + 1)
         hashes = []
         for values in (words, mix(words ^ np.uint64(0x5851F42D4C957F2D))):
@@ -81,7 +86,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     without the repeated sentences, removed_spans and removed_bytes (0 where the
     text is as it was). Case and white space do not tell sentences apart. Rows
     with equal doc_id and text are one document, and keep the same text; a null
-    text stays null. A text whose every sentence is repeated becomes empty.
+    text stays null. A text whose every sentence is repeated becomes empty. A
+    passage that repeats itself without a break keeps its first run.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.select("*", F.coalesce("doc_id", F.lit(-2**63)).alias("place"), F.xxhash64("text").alias("version"))
@@ -114,11 +120,12 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "text", "removed_spans", "removed_bytes"])
 
     spans = docs.select("text", "place", "version").mapInArrow(runs, "low long, high long, place long, version long, start long, end long")
-    where = F.struct("place", "version", "start")
+    where = F.struct("place", "version", "start", "end")
     first = spans.groupBy("low", "high").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first != last").drop("last")
     # Stored, so that Spark can split the join where one passage is in very many texts.
     first = stored(first, "passages")
-    later = spans.join(first, ["low", "high"]).where(where != F.col("first"))
+    later = spans.join(first, ["low", "high"]).where(
+        "place != first.place or version != first.version or start >= first.end")
     marks = later.groupBy("place", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return docs.join(marks, ["place", "version"], "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, text string, removed_spans long, removed_bytes long")
 

@@ -145,6 +145,17 @@ def test_repeated_spans(docs):
     assert rows[6].text is None and all(rows[i].text == texts[i] and not rows[i].removed_spans for i in (4, 5, 7, 8, 9, 10, 11, 12))
 
 
+def test_repeated_spans_reach_both_ends(spark):
+    """Copies lose their short first and last sentences too, alone and inside other texts."""
+    def sentence(name, n):
+        return " ".join(f"{name}{i}" for i in range(n)) + ". "
+
+    passage = sentence("a", 3) + sentence("b", 25) + sentence("c", 12) + sentence("d", 15) + sentence("e", 2)
+    rows = [(1, passage), (2, passage), (3, sentence("f", 9) + passage + sentence("g", 8)), (4, "ha. " * 90)]
+    got = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: passage, 2: "", 3: sentence("f", 9) + sentence("g", 8), 4: "ha. " * 20}
+
+
 def test_languages(spark, docs):
     known = spark.createDataFrame([("the house and the garden with the dog " * 9, "en"), ("der Garten und das Haus mit dem Hund über " * 9, "de"), (None, "fr"), ("x", None)], "text string, lang string")
     langs, table = languages.learn_languages(known)
