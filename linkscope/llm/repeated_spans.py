@@ -4,10 +4,16 @@ The shortest runs of consecutive sentences that begin and that end with each
 sentence are hashed, runs that occur more than once are found over the whole
 corpus, and the sentences of all but the first occurrence are taken out. Such
 runs cover every repeated passage of enough sentences and words to both its ends.
+
+In scripts without spaces each letter counts as a word. A long sentence is cut at
+places that the words around them decide, so a passage is cut alike wherever it is;
+of a passage inside longer sentences, the words before its first and after its last
+such place stay.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,25 +27,68 @@ from linkscope.llm.scratch import stored
 #: A run has at least so many sentences and so many words.
 RUN_SENTENCES = 2
 RUN_WORDS = 20
-#: A longer sentence is cut after every so many words.
+#: A longer sentence is cut at each word whose hash, with the next word's, is the
+#: smallest among those up to ``CUT_REACH`` words away.
 SENTENCE_WORDS = 30
-
-_STOPS = np.isin(np.arange(256), list(b".!?"))
-_LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-
-
-def _sentence_starts(data: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+CUT_REACH = 4
+
+_STOPS = ".!?。！？｡؟۔।॥։።။។‼⁇⁈⁉"
+#: Thai to Tibetan, Myanmar, Khmer, kana and Bopomofo, Chinese characters, half-width kana.
+_SPACELESS = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
+_MARK, _OPENING, _STOP, _LETTER, _SPACELESS_LETTER = range(5)
+
+
+def _kind(code: int) -> int:
+    category = unicodedata.category(chr(code))
+    if chr(code) in _STOPS:
+        return _STOP
+    if category[0] == "L" and any(low <= code <= high for low, high in _SPACELESS):
+        return _SPACELESS_LETTER
+    return _OPENING if category in ("Ps", "Pi") else _LETTER if category[0] in "LMN" else _MARK
+
+
+#: The kind of each character below U+10000.
+_KINDS = np.array([_kind(code) for code in range(1 << 16)], np.uint8)
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of the character that begins at each byte (a mark where none does),
+    and where words begin besides those after white space."""
+    kinds = np.where(data < 128, _KINDS[data], _MARK).astype(np.uint8)
+    at = np.flatnonzero(data >= 0xC0)
+    if not len(at):
+        return kinds, at
+    b = [np.append(data, np.zeros(3, np.uint8))[at + i].astype(np.int64) for i in range(4)]
+    tail = [x & 63 for x in b]
+    size = np.where(b[0] < 0xE0, 2, np.where(b[0] < 0xF0, 3, 4))
+    code = np.select([size == 2, size == 3], [(b[0] & 31) << 6 | tail[1], (b[0] & 15) << 12 | tail[1] << 6 | tail[2]], (b[0] & 7) << 18 | tail[1] << 12 | tail[2] << 6 | tail[3])
+    # Beyond U+10000, the second and third plane hold Chinese characters.
+    own = np.where(code < 1 << 16, _KINDS[code & 0xFFFF], np.where(code >> 17 == 1, _SPACELESS_LETTER, _LETTER))
+    kinds[at] = own
+    before = np.where(data[at - 1] < 128, kinds[at - 1], np.append(_MARK, own[:-1]))
+    begins = (own == _SPACELESS_LETTER) & (before != _OPENING) | (own == _OPENING) & (before != _OPENING) & (before != _LETTER)
+    # A letter right after a stop, or after the quote that closes behind it.
+    after = (at + size)[(own == _STOP) | (own == _MARK) & (before == _STOP)]
+    after = after[after < len(data)]
+    return kinds, np.concatenate([at[begins], after[data[after] < 128][kinds[after[data[after] < 128]] == _LETTER]])
+
+
+def _sentence_starts(kinds: np.ndarray, data: np.ndarray, owner: np.ndarray, at: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Index of the first word of each sentence. A sentence ends at a line break
     or after a word with a stop behind its last letter."""
-    place = np.arange(len(data))
-    last_letter = np.maximum.accumulate(np.where(_LETTERS[data], place, -1))
-    stops, lines = np.cumsum(_STOPS[data]), np.cumsum(data == 10)
+    last_letter = np.maximum.accumulate(np.where(kinds >= _LETTER, np.arange(len(data)), -1))
+    is_stop = kinds == _STOP
+    stops, lines = np.cumsum(is_stop), np.cumsum(data == 10)
     before = at[1:] - 1
-    ended = stops[before] > np.where((last_letter[before] >= at[:-1]), stops[np.maximum(last_letter[before], 0)], stops[at[:-1]] - _STOPS[data[at[:-1]]])
+    ended = stops[before] > np.where((last_letter[before] >= at[:-1]), stops[np.maximum(last_letter[before], 0)], stops[at[:-1]] - is_stop[at[:-1]])
     starts = np.concatenate([[True], ended | (lines[before] > lines[at[:-1]]) | (owner[1:] != owner[:-1])])
-    word = np.arange(len(at))
-    since = word - np.maximum.accumulate(np.where(starts, word, 0))
-    return np.flatnonzero(since % SENTENCE_WORDS == 0)
+    sizes = np.diff(np.append(np.flatnonzero(starts), len(at)))
+    long = np.repeat(sizes > SENTENCE_WORDS, sizes)
+    if long.any():
+        pairs = np.pad(mix(words + np.append(words[1:], np.uint64(0)) * np.uint64(3)), CUT_REACH, constant_values=2**64 - 1)
+        least = np.lib.stride_tricks.sliding_window_view(pairs, 2 * CUT_REACH + 1).min(axis=1)
+        starts |= long & (pairs[CUT_REACH:-CUT_REACH] == least)
+    return np.flatnonzero(starts)
 
 
 def sentence_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
@@ -53,8 +102,10 @@ def sentence_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         at = word_starts(data, rows)
         if not len(at):
             continue
+        kinds, more = _characters(data)
+        at = np.union1d(at, more) if len(more) else at
         words, owner = word_hashes(data, rows, at)
-        starts = _sentence_starts(data, owner, at)
+        starts = _sentence_starts(kinds, data, owner, at, words)
         whose = owner[starts]
         ends = np.append(starts[1:], len(words))
         i = np.arange(len(starts))

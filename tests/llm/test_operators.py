@@ -156,6 +156,24 @@ def test_repeated_spans_reach_both_ends(spark):
     assert got == {1: passage, 2: "", 3: sentence("f", 9) + sentence("g", 8), 4: "ha. " * 20}
 
 
+def test_repeated_spans_without_ascii_stops(spark):
+    """Passages are found at any offset in long sentences, and in scripts without spaces."""
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    def signs(first, n):
+        return "".join(chr(0x4E00 + first + 7 * i) for i in range(n))
+
+    passage, chinese = words("p", 60), signs(0, 18) + "。" + signs(1, 12) + "！" + signs(2, 20) + "。"
+    rows = [(1, f"{words('a', 7)} {passage} {words('b', 40)}"), (2, f"{words('c', 50)} {passage} {words('d', 9)}"),
+            (3, signs(3, 25) + "。" + chinese + signs(4, 9)), (4, signs(5, 11) + "？" + chinese + "ABC" + signs(6, 14))]
+    got = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1] and got[3] == rows[2][1]
+    left = got[2].split()
+    assert [w for w in left if w[0] != "p"] == words("c", 50).split() + words("d", 9).split() and sum(w[0] == "p" for w in left) < 30
+    assert got[4] == signs(5, 11) + "？ABC" + signs(6, 14)
+
+
 def test_languages(spark, docs):
     known = spark.createDataFrame([("the house and the garden with the dog " * 9, "en"), ("der Garten und das Haus mit dem Hund über " * 9, "de"), (None, "fr"), ("x", None)], "text string, lang string")
     langs, table = languages.learn_languages(known)
