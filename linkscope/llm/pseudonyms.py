@@ -9,6 +9,7 @@ pseudonyms, and a card number keeps a valid check digit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,13 @@ PERIOD_DAYS = 10_227
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 _DATE = r"(?<![\w.-])(?:18|19|20|21)\d\d-\d\d-\d\d(?![\w-]|\.\d)"
 _IPV4 = r"(?<![\w.-])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w-]|\.\d)"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
+_DIGITS = r"(?<![\w.-])\d[\d -]{11,}\d(?![\w-]|\.\d)"
+_CARD = r"\d(?:[ -]?\d){12,18}[ -]*"
 _PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-]|\.\d)"
-PATTERN = "|".join((_EMAIL, _DATE, _IPV4, _CARD, _PHONE))
+PATTERN = "|".join((_EMAIL, _DATE, _IPV4, _PHONE))
+#: Finished card numbers are written in these characters, which Unicode reserves
+#: for use inside programs, until all else is replaced.
+_DONE = "".join(map(chr, range(0xFDD0, 0xFDDA)))
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: Column, kind: str) -> Column:
@@ -81,7 +86,28 @@ def _card(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new = F.transform(F.array(_permuted(body, 10, key, "card")), lambda b: F.concat(b, check_digit(b)))[0]
-    return F.when(check_digit(body) == F.right(digits, F.lit(1)), _refill(value, new, r"\d"))
+    return _refill(value, new, r"\d")
+
+
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, r"\D", "")
+    return value.rlike(f"^{_CARD}$") & (check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+
+def _cards(value: Column, key: Column) -> Column:
+    """Digits in groups, with each card number among them replaced: from the left,
+    the longest one that begins and ends with a group."""
+    def replaced(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            parts = F.transform(F.sequence(i, F.least(F.size(groups), i + 18)), lambda j: F.struct(F.array_join(F.slice(groups, i, j - i + 1), "").alias("text"), (j + 1).alias("next")))
+            card = F.try_element_at(F.filter(parts, lambda part: _is_card(part.text)), F.lit(-1))
+            found = F.transform(F.array(card), lambda c: F.when(c.isNull(), F.struct(F.concat(state.text, F.element_at(groups, i)).alias("text"), (i + 1).alias("next"))).otherwise(
+                F.struct(F.concat(state.text, F.translate(_card(c.text, key), "0123456789", _DONE)).alias("text"), c.next.alias("next"))))[0]
+            return F.when(i < state.next, state).otherwise(found)
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step).text
+
+    return F.transform(F.array(F.regexp_extract_all(value, F.lit(r"\d+[ -]*"), F.lit(0))), replaced)[0]
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -122,11 +148,17 @@ def pseudonym(value: Column, key: Column) -> Column:
     def is_a(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    kinds = ((_EMAIL, _email), (_DATE, _date), (_IPV4, _address), (_CARD, _card), (_PHONE, _phone))
+    kinds = ((_EMAIL, _email), (_DATE, _date), (_IPV4, _address), (_PHONE, _phone))
     chosen = reduce(lambda rest, kind: F.when(is_a(kind[0]), kind[1](value, key)).otherwise(rest), reversed(kinds), F.lit(None))
     return F.coalesce(chosen, value)
 
 
+def _replaced(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """``text`` with every match of ``pattern`` changed."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.transform(found, change), lambda piece, name: F.concat(piece, F.coalesce(name, F.lit("")))), "")
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by keyed pseudonyms.
 
@@ -139,9 +171,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("a secret key is needed")
     text, secret = F.col("text"), F.lit(key)
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    pieces = F.split(text, PATTERN, -1)
-    new = F.array_join(F.zip_with(pieces, F.transform(found, lambda v: pseudonym(v, secret)), lambda piece, name: F.concat(piece, F.coalesce(name, F.lit("")))), "")
+    # E-mail addresses and dates are no part of a card number that begins in them.
+    others = f"{_EMAIL}|{_DATE}"
+    cards = F.when(text.rlike(_DIGITS), _replaced(text, f"{others}|{_DIGITS}", lambda v: F.when(v.rlike(f"^(?:{others})$"), v).otherwise(_cards(v, secret)))).otherwise(text)
+    new = F.transform(F.array(cards), lambda t: F.translate(_replaced(t, PATTERN, lambda v: pseudonym(v, secret)), _DONE, "0123456789"))[0]
     # Only texts with a digit or an @ can hold a match.
     docs = docs.withColumn("text", F.when(text.rlike("[0-9@]"), new).otherwise(text))
     if "n_chars" in docs.columns:

@@ -208,6 +208,17 @@ def test_pseudonyms(spark, docs):
     assert pseudonyms.pseudonymize(docs, "key").columns == docs.columns
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    """The card number is a well-known test number; the numbers beside it are made up."""
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 12/25", "4111111111111111 123", "7 4111111111111111", f"{card} 2001-02-30", f"12 25 {card}", f"{card} {card}", "4111 1111 1111 1112 123"]
+    rows = spark.createDataFrame([(t,) for t in [card, *texts]], "text string")
+    new, *out = [r.text for r in pseudonyms.pseudonymize(rows, "key").collect()]
+    plain = new.replace(" ", "")
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}", new) and new != card
+    assert out == [f"{new} 12/25", f"{plain} 123", f"7 {plain}", f"{new} 2001-02-30", f"12 25 {new}", f"{new} {new}", texts[-1]]
+
+
 def test_quality(spark, docs):
     assert {r.keep for r in quality.judge_documents(docs, quality.fit_text_model(docs, spark.createDataFrame([], "doc_id long, good int"))).collect()} == {True}
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("some plain words "), F.when(F.col("id") % 2 == 1, "dreadful ").otherwise(""), F.lit("and "), F.col("id").cast("string")).alias("text"), F.lit(None).cast("string").alias("source"), F.lit("en").alias("lang"))
