@@ -1,7 +1,9 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card numbers (with a valid check digit), telephone numbers, IPv4 addresses,
-dates and e-mail addresses are found by pattern and validated. Each is split in
+Card numbers (with a valid check digit), telephone numbers (international ones,
+and national ones as grouped in North America, Britain, France, Germany and
+Spain), IPv4 addresses, numeric dates with a four-digit year and e-mail addresses
+are found by pattern and validated. Each is split in
 two numbers that a keyed Feistel network permutes within the format: equal
 values get equal pseudonyms in every document, different ones different
 pseudonyms, and a card number keeps a valid check digit.
@@ -19,13 +21,24 @@ ROUNDS = 8
 #: A date keeps its place in a period of so many days: 28 years, after which
 #: the calendar repeats.
 PERIOD_DAYS = 10_227
+#: So many of them are after the 12th of a month.
+_LATE_DAYS = PERIOD_DAYS - 28 * 12 * 12
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
-_DATE = r"(?<![\w.-])(?:18|19|20|21)\d\d-\d\d-\d\d(?![\w-]|\.\d)"
+_YEAR = r"(?:18|19|20|21)\d\d"
+_DATE = rf"(?<![\w.-])(?:{_YEAR}-\d\d-\d\d|\d\d?\.\d\d?\.{_YEAR}|(?<!/)\d\d?/\d\d?/{_YEAR}(?!/))(?![\w-]|\.\d)"
 _IPV4 = r"(?<![\w.-])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w-]|\.\d)"
 _DIGITS = r"(?<![\w.-])\d[\d -]{11,}\d(?![\w-]|\.\d)"
 _CARD = r"\d(?:[ -]?\d){12,18}[ -]*"
-_PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-]|\.\d)"
+_INTERNATIONAL = r"(?<![\w.-])\+\d(?:[ ()./-]{0,3}\d){7,14}(?![\w-]|\.\d)"
+#: North America; France; Spain; Germany, Britain and others with a leading 0.
+_NATIONAL = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}",
+    r"0\d(?:[ .-]\d\d){4}",
+    r"[6-9]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3})", r"[89]\d[ -]\d{3}(?:[ -]\d\d){2}",
+    r"(?=\(?0(?:[ ()/-]{0,3}\d){7})\(?0\d{1,4}\)?(?:[ /-]{1,3}\d{2,8}){1,3}",
+)
+_PHONE = rf"{_INTERNATIONAL}|(?<![\w.-])(?:{'|'.join(_NATIONAL)})(?![\w-]|\.\d)"
 PATTERN = "|".join((_EMAIL, _DATE, _IPV4, _PHONE))
 #: Finished card numbers are written in these characters, which Unicode reserves
 #: for use inside programs, until all else is replaced.
@@ -124,13 +137,53 @@ def _address(value: Column, key: Column) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), text)
 
 
+def _moved(number: Column, rows: int, columns: int, key: Column, kind: str) -> Column:
+    """``number`` permuted within its period of ``rows`` * ``columns`` numbers."""
+    size = rows * columns
+    period = F.floor(number / size)
+    at = number - period * size
+    out = feistel(F.floor(at / columns), at % columns, F.lit(rows), F.lit(columns), key, kind)
+    return F.transform(F.array(out), lambda o: o.a * columns + o.b)[0] + period * size
+
+
 def _date(value: Column, key: Column) -> Column:
-    days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1901-01-01").cast("date"))
-    period = F.floor(days / PERIOD_DAYS)
-    day = days - period * PERIOD_DAYS
-    out = feistel(F.floor(day / 487), day % 487, F.lit(PERIOD_DAYS // 487), F.lit(487), key, "date")
-    moved = F.transform(F.array(out), lambda o: o.a * 487 + o.b)[0] + period * PERIOD_DAYS
-    return F.date_format(F.date_add(F.lit("1901-01-01").cast("date"), moved.cast("int")), "yyyy-MM-dd")
+    """Year-month-day and day.month.year."""
+    start = F.lit("1901-01-01").cast("date")
+    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "d.M.yyyy"))
+    moved = F.date_add(start, _moved(F.datediff(day, start), PERIOD_DAYS // 487, 487, key, "date").cast("int"))
+    short = value.rlike(r"(?<!\d)\d\.")
+    return F.transform(F.array(moved), lambda d: F.when(value.contains("-"), F.date_format(d, "yyyy-MM-dd")).when(short, F.date_format(d, "d.M.yyyy")).otherwise(F.date_format(d, "dd.MM.yyyy")))[0]
+
+
+def _slash_date(value: Column, key: Column) -> Column:
+    """Day/month/year or month/day/year. Where both numbers are up to 12 the order
+    is open, so such dates are permuted among themselves, and the others too."""
+    start = F.lit("1901-01-01").cast("date")
+    parts = F.transform(F.split(value, "/"), lambda p: p.cast("int"))
+    short = value.rlike(r"(?<!\d)\d/")
+
+    def written(a: Column, b: Column, year: Column) -> Column:
+        return F.when(short, F.concat_ws("/", a, b, year)).otherwise(F.concat_ws("/", F.lpad(a.cast("string"), 2, "0"), F.lpad(b.cast("string"), 2, "0"), year))
+
+    early = _moved(((parts[2] - 1901) * 12 + parts[0] - 1) * 12 + parts[1] - 1, 28 * 12, 12, key, "early")
+    early = F.transform(F.array(early), lambda n: written(F.floor(n / 12) - F.floor(n / 144) * 12 + 1, n - F.floor(n / 12) * 12 + 1, F.floor(n / 144) + 1901))[0]
+
+    # Late days are numbered through, without the first 12 of each month.
+    def before(month: Column) -> Column:
+        return F.datediff(F.add_months(start, month), start) - month * 12
+
+    day_first = F.try_to_date(value, "d/M/yyyy")
+    day = F.coalesce(day_first, F.try_to_date(value, "M/d/yyyy"))
+    number = before((F.year(day) - 1901) * 12 + F.month(day) - 1) + F.dayofmonth(day) - 13
+
+    def late_day(n: Column) -> Column:
+        near = F.floor(n * 336 / _LATE_DAYS).cast("int")
+        month = F.element_at(F.filter(F.sequence(near - 1, near + 1), lambda m: before(m) <= n), -1)
+        return F.transform(F.array(month), lambda m: F.date_add(F.add_months(start, m), (n - before(m) + 12).cast("int")))[0]
+
+    late = F.transform(F.transform(F.array(_moved(number, _LATE_DAYS // 59, 59, key, "late")), late_day), lambda d: F.when(
+        day_first.isNotNull(), written(F.dayofmonth(d), F.month(d), F.year(d))).otherwise(written(F.month(d), F.dayofmonth(d), F.year(d))))[0]
+    return F.when(day.isNotNull(), F.when((parts[0] <= 12) & (parts[1] <= 12), early).otherwise(late))
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -148,7 +201,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     def is_a(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    kinds = ((_EMAIL, _email), (_DATE, _date), (_IPV4, _address), (_PHONE, _phone))
+    kinds = ((_EMAIL, _email), (r"[\d/]+", _slash_date), (_DATE, _date), (_IPV4, _address), (_PHONE, _phone))
     chosen = reduce(lambda rest, kind: F.when(is_a(kind[0]), kind[1](value, key)).otherwise(rest), reversed(kinds), F.lit(None))
     return F.coalesce(chosen, value)
 
@@ -171,8 +224,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("a secret key is needed")
     text, secret = F.col("text"), F.lit(key)
-    # E-mail addresses and dates are no part of a card number that begins in them.
-    others = f"{_EMAIL}|{_DATE}"
+    # These are no part of a card number that begins in them.
+    others = f"{_EMAIL}|{_DATE}|{_INTERNATIONAL}"
     cards = F.when(text.rlike(_DIGITS), _replaced(text, f"{others}|{_DIGITS}", lambda v: F.when(v.rlike(f"^(?:{others})$"), v).otherwise(_cards(v, secret)))).otherwise(text)
     new = F.transform(F.array(cards), lambda t: F.translate(_replaced(t, PATTERN, lambda v: pseudonym(v, secret)), _DONE, "0123456789"))[0]
     # Only texts with a digit or an @ can hold a match.

@@ -219,6 +219,23 @@ def test_card_numbers_beside_other_numbers(spark):
     assert out == [f"{new} 12/25", f"{plain} 123", f"7 {plain}", f"{new} 2001-02-30", f"12 25 {new}", f"{new} {new}", texts[-1]]
 
 
+def test_telephone_numbers_and_dates_of_several_countries(spark):
+    """All numbers are made up."""
+    texts = ["+14155550123", "+44 20 7946 0958", "+49 30 12345678", "01 23 45 67 89", "030 12345678", "(0171) 1234567", "020 7946 0958", "612 345 678", "91 234 56 78", "31.12.1999", "1.2.2003", "12/31/1999", "31/12/1999", "05/06/2001"]
+    same = ["31.04.1999", "31/31/1999", "1.2.3", "2/3", "1 234 567"]
+    rows = spark.createDataFrame([(f"see {t}, please",) for t in [*texts, *same]], "text string")
+    out = [r.text[4:-8] for r in pseudonyms.pseudonymize(rows, "key").collect()]
+    for old, new in zip(texts, out):
+        assert new != old and re.sub(r"\d+", "", new) == re.sub(r"\d+", "", old)
+    assert out[len(texts):] == same
+    days = spark.sql("select explode(sequence(date'1985-01-01', date'2012-12-31')) d")
+    for shapes in (["dd.MM.yyyy"], ["dd/MM/yyyy", "MM/dd/yyyy"]):
+        dates = days.select(F.explode(F.array(*(F.date_format("d", shape) for shape in shapes))).alias("text")).distinct()
+        new = pseudonyms.pseudonymize(dates, "key").distinct()
+        valid = F.coalesce(*(F.try_to_date("text", shape) for shape in shapes)).isNotNull()
+        assert new.where(valid).count() == dates.count()
+
+
 def test_quality(spark, docs):
     assert {r.keep for r in quality.judge_documents(docs, quality.fit_text_model(docs, spark.createDataFrame([], "doc_id long, good int"))).collect()} == {True}
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("some plain words "), F.when(F.col("id") % 2 == 1, "dreadful ").otherwise(""), F.lit("and "), F.col("id").cast("string")).alias("text"), F.lit(None).cast("string").alias("source"), F.lit("en").alias("lang"))
