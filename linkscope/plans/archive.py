@@ -22,24 +22,19 @@ from linkscope.plans.context import Crawl
 from linkscope.plans.extract import extract_anchor_segments, extract_resource_segments
 from linkscope.plans.incremental import Extraction
 from linkscope.session import new_output_dir
-from linkscope.sinks.text import write_counts, write_lines
+from linkscope.sinks.text import read_count_files, write_counts, write_lines
 from linkscope.sources import counts as C
 from linkscope.sources.tables import load_suffixes
-from linkscope.sources.wat import read_wat
+from linkscope.sources.wat import archive_segments, read_wat
 
 
-class _Suffixes(Crawl):
-    """A crawl whose suffix table comes from a DataFrame rather than a tables folder."""
-
-    def __init__(self, spark: SparkSession, records: DataFrame, suffixes: DataFrame):
-        super().__init__(spark, "", records)
-        self._suffix_df = suffixes
-
-    @property
-    def suffixes(self) -> dict[int, list[str]]:
-        if not hasattr(self, "_loaded"):
-            self._loaded = load_suffixes(self._suffix_df)
-        return self._loaded
+def _scan(spark: SparkSession, wat_paths: str | list[str], suffixes: DataFrame) -> Crawl:
+    """A crawl over archives, each record parsed once."""
+    crawl = Crawl(spark, "", read_wat(spark, wat_paths))
+    crawl.suffixes = load_suffixes(suffixes)
+    crawl.segments = archive_segments(spark, wat_paths)
+    crawl.keep_pages(new_output_dir(spark, "pages"))
+    return crawl
 
 
 def extract_anchors_from_wat(
@@ -51,10 +46,11 @@ def extract_anchors_from_wat(
     threshold: int | None = None,
     rejects: str | None = None,
 ) -> None:
-    """Scan WAT files of any number of segments and write per-segment counts under ``output``."""
-    crawl = _Suffixes(spark, read_wat(spark, wat_paths), suffixes)
-    crawl.keep_pages(new_output_dir(spark, "pages"))
-    extract_anchor_segments(crawl, output, track_hosts, threshold, rejects)
+    """Scan WAT files of any number of segments and write per-segment counts under ``output``.
+
+    What an earlier call wrote for these segments is replaced, there and in ``rejects``.
+    """
+    extract_anchor_segments(_scan(spark, wat_paths, suffixes), output, track_hosts, threshold, rejects)
 
 
 def extract_resource_pages_from_wat(
@@ -63,10 +59,16 @@ def extract_resource_pages_from_wat(
     suffixes: DataFrame,
     output: str,
     rejects: str | None = None,
+    keywords: Sequence[str] = Crawl.keywords,
+    min_links: int = Crawl.min_links,
 ) -> None:
-    """Scan WAT files and write per-segment gzip lists of link-rich page URLs."""
-    crawl = _Suffixes(spark, read_wat(spark, wat_paths), suffixes)
-    crawl.keep_pages(new_output_dir(spark, "pages"))
+    """Scan WAT files and write per-segment gzip lists of link-rich page URLs: pages whose
+    path or query has one of ``keywords`` and that hold ``min_links`` external links or more.
+
+    What an earlier call wrote for these segments is replaced, there and in ``rejects``.
+    """
+    crawl = _scan(spark, wat_paths, suffixes)
+    crawl.keywords, crawl.min_links = keywords, min_links
     extract_resource_segments(crawl, output, rejects)
 
 
@@ -114,7 +116,7 @@ def aggregate_anchor_files(
         totals = A.merge_counts(C.read_counts(lines, kind="plain", strict=True, one_kind=True), ("anchor",))
     totals = A.apply_threshold(totals, threshold)
     write_counts(totals, output, num_files)
-    return totals
+    return read_count_files(spark, output, host_file=False)
 
 
 def aggregate_url_files(
@@ -123,4 +125,4 @@ def aggregate_url_files(
     """Merge stored URL lists (plain or gzip) into one distinct list, written uncompressed."""
     urls = C.read_urls(C.read_lines(spark, paths)).select("source_url").distinct()
     write_lines(urls, output, F.col("source_url"), ["source_url"], num_files)
-    return urls
+    return spark.read.option("lineSep", "\n").text(output).select(F.col("value").alias("source_url"))

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkscope.operators import anchors, links, records
-from linkscope.sinks.tables import read_segments, write_segments
+from linkscope.sinks.deliveries import deliver, read_delivered
 from linkscope.sources import tables
 
 
@@ -45,15 +46,28 @@ class Crawl:
         return records.classify_records(self.records)
 
     def keep_pages(self, path: str) -> None:
-        """Parse the records once into a page table at ``path``, which every
+        """Parse the records once into a page table, ``<path>/table=pages``, which every
         property used after this call reads instead of the payloads.
 
-        The table has a folder for each segment. A call replaces those of its own
-        segments, so segments can be added at any time, and reads the whole table.
+        Unreadable records go to ``<path>/table=rejects`` in the same pass. Both have a
+        folder for each segment. A call replaces those of its own segments, so
+        segments can be added at any time, and reads the whole table.
         """
         classified = self.classified
-        write_segments(classified, path)
-        self.classified = read_segments(self.spark, path, classified.schema)
+        table = F.when(F.col("reason").isNull(), "pages").otherwise("rejects")
+        deliver(classified.withColumn("table", table), path, self.segments, tables="table")
+        self.classified = read_delivered(self.spark, path, classified.schema, table="table=pages")
+        self.rejects = read_delivered(self.spark, path, records.rejected(classified).schema, table="table=rejects")
+
+    @cached_property
+    def segments(self) -> list[str]:
+        """Every segment that the records come from, also one without a readable record."""
+        return [r[0] for r in self.records.select("segment_id").distinct().collect()]
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The unreadable records, each with its reason."""
+        return records.rejected(self.classified)
 
     @cached_property
     def pages(self) -> DataFrame:

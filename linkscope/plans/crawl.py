@@ -17,9 +17,8 @@ from linkscope.operators import links as L
 from linkscope.operators import records as R
 from linkscope.operators.stages import fence
 from linkscope.plans.context import Crawl
-from linkscope.plans.extract import quarantine
+from linkscope.plans.extract import quarantine, read_quarantine
 from linkscope.session import new_output_dir
-from linkscope.sinks.tables import read_segments
 
 
 # Record level -------------------------------------------------------------------
@@ -41,7 +40,7 @@ def wat_rejects(spark: SparkSession, base: str) -> DataFrame:
     crawl = Crawl(spark, base)
     out = new_output_dir(spark, "wat_rejects")
     quarantine(crawl, out)
-    return read_segments(spark, out, R.rejected(crawl.classified).schema)
+    return read_quarantine(spark, out)
 
 
 def crawl_table(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +50,7 @@ def crawl_table(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "crawl_table")
     crawl.keep_pages(f"{out}/pages")
     quarantine(crawl, f"{out}/rejects")
-    return crawl.classified.filter(F.col("reason").isNull()).select(*R.PARSED_COLUMNS)
+    return crawl.classified.select(*R.PARSED_COLUMNS)
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:

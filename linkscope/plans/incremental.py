@@ -5,10 +5,10 @@ batches (one Spark job per batch, several segments per job), writes each
 segment's output folder before its ledger rows, and appends one ledger row per
 segment: ``done``, or ``failed`` with the error text when the segment has no
 WAT records or its job fails on its own. What all segments share is read before
-the first of them, so that a missing table fails the run and retires no segment. A stop request is honoured between batches; a restart
-reads the ledger and carries on. Output folders are replaced per segment
-(dynamic partition overwrite), so a segment cut off by a crash (data written,
-no ledger row) is simply redone in full.
+the first of them, so that a missing table fails the run and retires no segment.
+A stop request is honoured between batches; a restart reads the ledger and
+carries on. Outputs are replaced per segment, so a segment cut off by a crash
+(data written, no ledger row) is simply redone in full.
 """
 
 from __future__ import annotations
@@ -104,8 +104,9 @@ class Extraction:
             records = self.records.filter(mine)
         crawl = Crawl(self.spark, self.base, records)
         crawl.suffixes, crawl.keywords, crawl.min_links = self._suffixes, self.keywords, self.min_links
+        crawl.segments = segment_ids
         crawl.keep_pages(f"{self.output}/pages")
-        crawl.classified = crawl.classified.filter(mine)
+        crawl.classified, crawl.rejects = crawl.classified.filter(mine), crawl.rejects.filter(mine)
         data = f"{self.output}/data"
         rejects = f"{self.output}/rejects"
         if self.mode == "anchor":

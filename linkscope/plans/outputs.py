@@ -2,7 +2,8 @@
 
 Each job writes into a fresh folder (an existing folder is an error) and
 returns what it wrote, read back from the files, so the result doubles as a
-round-trip check.
+round-trip check. Pages whose host or URL a line of text cannot carry go to the
+quarantine table beside it.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from linkscope.operators import anchors as A
 from linkscope.operators import links as L
 from linkscope.plans.context import Crawl
+from linkscope.plans.extract import quarantine
 from linkscope.session import checkpoint_root, new_output_dir
-from linkscope.sinks.tables import read_segments, write_segments
+from linkscope.sinks.deliveries import deliver, read_delivered
 from linkscope.sinks.text import (
+    breaks_line,
     count_line,
     read_by_segment,
     read_count_files,
@@ -48,7 +51,10 @@ def write_counts(spark: SparkSession, base: str) -> DataFrame:
     The anchor totals are summed from the host-anchor lines, so the crawl is read once.
     """
     out = new_output_dir(spark, "write_counts")
-    write_count_lines(A.host_anchor_counts(Crawl(spark, base).anchors), f"{out}/host")
+    crawl = Crawl(spark, base)
+    crawl.keep_pages(f"{out}/pages")
+    quarantine(crawl, f"{out}/rejects", "host")
+    write_count_lines(A.host_anchor_counts(crawl.anchors).filter(~breaks_line("host")), f"{out}/host")
     by_host = read_count_files(spark, f"{out}/host", host_file=True)
     write_count_lines(A.merge_counts(by_host, ("anchor",)), f"{out}/plain")
     reader = spark.read.option("lineSep", "\n")
@@ -60,7 +66,10 @@ def write_counts(spark: SparkSession, base: str) -> DataFrame:
 def write_urls(spark: SparkSession, base: str) -> DataFrame:
     """Per-segment gzip URL lists and one plain merged list of distinct URLs, read back."""
     out = new_output_dir(spark, "write_urls")
-    rich = Crawl(spark, base).link_rich
+    crawl = Crawl(spark, base)
+    crawl.keep_pages(f"{out}/pages")
+    quarantine(crawl, f"{out}/rejects", "source_url")
+    rich = crawl.link_rich.filter(~breaks_line("source_url"))
     write_segment_folders(rich, f"{out}/segments", F.col("source_url"), compression="gzip")
     write_lines(L.distinct_urls(rich), f"{out}/merged", F.col("source_url"), ["source_url"], num_files=1)
     per_segment = read_by_segment(spark, f"{out}/segments").select(
@@ -76,5 +85,5 @@ def write_by_segment(spark: SparkSession, base: str) -> DataFrame:
     """Per-segment anchor counts written one folder per segment and read back, ids as text."""
     out = new_output_dir(spark, "write_by_segment")
     counts = A.anchor_counts(Crawl(spark, base).anchors, by_segment=True)
-    write_segments(counts.hint("rebalance", "segment_id"), out)
-    return read_segments(spark, out, counts.schema).select("segment_id", "anchor", "count")
+    deliver(counts.hint("rebalance", "segment_id"), out)
+    return read_delivered(spark, out, counts.schema).select("segment_id", "anchor", "count")

@@ -7,9 +7,12 @@ or backslashes are written raw (the CSV writer would escape both).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.sinks.deliveries import deliver, read_delivered
 from linkscope.sources.counts import read_counts
 
 
@@ -72,41 +75,32 @@ def read_count_files(spark: SparkSession, path: str, host_file: bool) -> DataFra
     return read_counts(framed, strict=True).select(*cols)
 
 
+#: Characters that would end a value's place in a line of text, which has no escape for them.
+LINE_BREAKERS = {"host": "[\t\n]", "source_url": "\n"}
+
+
+def breaks_line(column: str) -> Column:
+    """Whether a ``host`` or ``source_url`` cannot be read back from a line of text."""
+    return F.coalesce(F.col(column).rlike(LINE_BREAKERS[column]), F.lit(False))
+
+
 def write_by_segment(
     df: DataFrame,
     path: str,
     line: Column,
     compression: str | None = None,
+    segments: Iterable[str] = (),
 ) -> None:
-    """Write one folder per segment (``segment_id=<id>``) of text lines.
+    """Write text lines with a folder for each segment (see :mod:`linkscope.sinks.deliveries`).
 
-    Dynamic partition overwrite replaces only the folders of segments present
-    in ``df`` and leaves other segments' folders intact, so segments can be
-    produced separately, re-run, and merged later. Rows are first rebalanced by
+    The segments of ``df``, and those named in ``segments``, lose what an earlier
+    call wrote for them; others keep it. Rows are first rebalanced by
     segment: small segments get one file, large ones several of a good size.
     """
-    writer = (
-        df.select(line.alias("value"), "segment_id")
-        .hint("rebalance", "segment_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy("segment_id")
-    )
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(path)
+    lines = df.select(line.alias("value"), "segment_id").hint("rebalance", "segment_id")
+    deliver(lines, path, segments, "text", lineSep="\n", **({"compression": compression} if compression else {}))
 
 
 def read_by_segment(spark: SparkSession, path: str) -> DataFrame:
-    """Read per-segment text folders back as ``(value, segment_id)``.
-
-    The schema is given explicitly, so ids such as ``1943100018372.20`` are
-    not inferred as numbers and keep their trailing zeros.
-    """
-    return (
-        spark.read.schema("value string, segment_id string")
-        .option("lineSep", "\n")
-        .option("basePath", path)
-        .text(path)
-    )
+    """Read such lines back as ``(value, segment_id)``; ids keep their trailing zeros."""
+    return read_delivered(spark, path, "value string, segment_id string", "text", lineSep="\n")

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from linkscope.plans import archive
+from linkscope.plans.extract import read_quarantine
 from linkscope.sinks.text import read_by_segment
 from linkscope.sources.wat import read_wat
 from tests.helpers import wat_payload
@@ -57,7 +58,7 @@ def test_extract_anchors_from_wat(spark, scratch):
     archive.extract_anchors_from_wat(spark, pattern, suffixes, out, track_hosts=True, rejects=out + "-rejects")
     lines = sorted(r.value for r in read_by_segment(spark, out).collect())
     assert lines == ["b.com\tinternal\t1", "b.com\tread more\t3", "www.a.com\tread more\t3"]
-    rejects = spark.read.parquet(out + "-rejects").collect()
+    rejects = read_quarantine(spark, out + "-rejects").collect()
     assert [r.reason for r in rejects] == ["length"]
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linkscope.operators import ledger as LG
+from linkscope.plans.extract import read_quarantine
 from linkscope.plans.incremental import Extraction
 from linkscope.sinks.text import read_by_segment
 from linkscope.sources import segments as S
@@ -69,7 +70,7 @@ def test_redoing_a_segment_doubles_nothing(spark, scratch):
     for _ in range(2):
         run._extract(["7.10"])
     assert [tuple(r) for r in read_by_segment(spark, f"{scratch}/out/data").collect()] == [("a.com\tread more\t1", "7.10")]
-    assert [r.record_id for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == ["r2"]
+    assert [r.record_id for r in read_quarantine(spark, f"{scratch}/out/rejects").collect()] == ["r2"]
 
 
 def test_each_failure_keeps_its_error(spark, scratch):

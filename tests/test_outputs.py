@@ -10,7 +10,8 @@ from linkscope.sinks.text import read_by_segment, sorted_shards, write_by_segmen
 
 
 def _files(folder):
-    return [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+    """Data files; folders such as ``_log`` are hidden."""
+    return [f for at, _, names in os.walk(folder) for f in names if f.startswith("part-") and not os.path.basename(at).startswith("_")]
 
 
 def test_one_shard_is_in_byte_order(spark):
@@ -59,5 +60,5 @@ def test_page_table_gives_the_same_counts_and_can_be_rewritten(spark, sf0001, sc
     kept.keep_pages(scratch)
     want = sorted(map(tuple, segment_anchor_counts(plain, track_hosts=True).collect()))
     assert sorted(map(tuple, segment_anchor_counts(kept, track_hosts=True).collect())) == want
-    assert kept.classified.count() == plain.classified.count()
+    assert (kept.classified.count(), kept.rejects.count()) == tuple(plain.classified.filter(c).count() for c in ("reason is null", "reason is not null"))
     assert sorted(map(tuple, kept.link_rich.collect())) == sorted(map(tuple, plain.link_rich.collect()))
