@@ -1,10 +1,10 @@
-"""Domain-level link graph and PageRank over it."""
+"""Domain-level link graph: PageRank, link exchanges and distances over it."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkscope.operators.links import external_link_array
@@ -90,3 +90,52 @@ def pagerank(
             x = x.checkpoint()
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("domain"), (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def exchange_cores(edges: DataFrame, src: str = "source_domain", dst: str = "target_domain") -> DataFrame:
+    """How deep each domain sits among domains that link to each other.
+
+    Two domains are partners when each links to the other. ``core`` is the largest
+    k for which a set of domains with this one in it gives every member k partners
+    within the set. It starts as the number of partners; each step lowers it to the
+    largest h for which h partners have h or more, until nothing changes. A step
+    counts a domain's partners by their values, so those of a hub are never
+    gathered in one row. Returns domain, partners and core for domains with partners.
+    """
+    checkpoint_root(edges.sparkSession)
+    ends = [F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")]
+    linked = edges.where(F.col(src) != F.col(dst)).select(src, dst).distinct().select(*ends)
+    mutual = linked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("ways")).where("ways = 2")
+    pairs = mutual.select(F.inline(F.array(F.struct(F.col("a").alias("domain"), F.col("b").alias("partner")),
+                                           F.struct(F.col("b").alias("domain"), F.col("a").alias("partner"))))).checkpoint()
+    partners = pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("partners")).checkpoint()
+    cores = partners.select("domain", F.col("partners").alias("core"))
+    total = None
+    # Values only ever fall, so an unchanged sum means that none has changed.
+    while total != (total := cores.agg(F.sum("core")).first()[0]):
+        of_partners = pairs.join(cores.withColumnRenamed("domain", "partner"), "partner")
+        histogram = of_partners.groupBy("domain", "core").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("domain").orderBy(F.desc("core")))
+        cores = histogram.withColumn("at_least", at_least).groupBy("domain").agg(F.max(F.least("core", "at_least")).alias("core")).checkpoint()
+    return partners.join(cores, "domain").select("domain", "partners", "core")
+
+
+def distance_from_seeds(edges: DataFrame, seeds: DataFrame, src: str = "source_domain", dst: str = "target_domain") -> DataFrame:
+    """The fewest links from any seed to each domain, and the nearest seed.
+
+    ``seeds`` has a column ``domain``. Each step follows the edges of only those
+    domains that the step before reached first. Of seeds at one distance the first
+    in byte order counts. Returns domain, distance and seed for every domain of
+    the graph, the latter two null where no seed leads.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("domain")).distinct().checkpoint()
+    frontier = nodes.join(seeds.select("domain").distinct(), "domain", "left_semi").select("domain", F.lit(0).alias("distance"), F.col("domain").alias("seed")).checkpoint()
+    reached = frontier
+    while not frontier.isEmpty():
+        step = frontier.join(edges, frontier["domain"] == edges["src"]).groupBy("dst").agg(F.first("distance").alias("distance"), F.min("seed").alias("seed"))
+        step = step.select(F.col("dst").alias("domain"), (F.col("distance") + 1).alias("distance"), "seed")
+        frontier = step.join(reached, "domain", "left_anti").checkpoint()
+        reached = reached.union(frontier)
+    return nodes.join(reached, "domain", "left")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.session import path_exists
+from linkscope.sinks.deliveries import next_id
+
 MODES = ("anchor", "link")
 
 
@@ -56,3 +59,49 @@ def segment_progress(segment_ids: DataFrame, ledger: DataFrame, modes=MODES) ->
         .groupBy("mode", "state")
         .agg(F.count(F.lit(1)).alias("segments"))
     )
+
+
+COMPACT_SCHEMA = "segment_id string, mode string, status string, recorded_at timestamp, host_name string, attempts long"
+
+
+def compact(attempts: DataFrame) -> DataFrame:
+    """One row per segment and mode, from ledger rows or from rows already compacted.
+
+    ``status`` is ``done`` if any attempt succeeded. The time and host are those of
+    the latest attempt with that status, of several the first host in byte order.
+    """
+    best = F.min(F.struct((F.col("status") != "done").alias("failed"), -F.unix_micros("recorded_at"), "host_name", "recorded_at")).alias("best")
+    rows = attempts.groupBy("segment_id", "mode").agg(best, F.sum("attempts").alias("attempts"))
+    status = F.when(F.col("best.failed"), "failed").otherwise("done")
+    return rows.select("segment_id", "mode", status.alias("status"), "best.recorded_at", "best.host_name", "attempts")
+
+
+def compacted_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`fold_ledger` keeps at ``path``."""
+    last = _folded(spark, path).agg(F.max("version")).first()[0]
+    return spark.read.schema(COMPACT_SCHEMA).parquet(f"{path}/version={last}") if last else spark.createDataFrame([], COMPACT_SCHEMA)
+
+
+def _folded(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger files that each version of the table took in."""
+    log, schema = f"{path}/_log", "file string, version string"
+    return spark.read.schema(schema).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], schema)
+
+
+def fold_ledger(spark: SparkSession, ledger: str, path: str) -> DataFrame:
+    """Fold the ledger files not yet taken in into the compacted table at ``path``.
+
+    The ledger at ``ledger`` is Parquet to which only files are added. A run reads
+    the new ones and the table, writes the table anew, and then enters the files
+    in a log; readers see the new table from that entry on. So no file counts
+    twice, also after a crash, and a run without new files writes nothing.
+    """
+    folded = _folded(spark, path).collect()
+    new = sorted(set(spark.read.parquet(ledger).inputFiles()) - {r.file for r in folded})
+    if new:
+        version = next_id(max((r.version for r in folded), default=None))
+        rows = spark.read.parquet(*new).withColumn("attempts", F.lit(1).cast("long"))
+        columns = compacted_ledger(spark, path).columns
+        compact(compacted_ledger(spark, path).union(rows.select(columns))).write.parquet(f"{path}/version={version}")
+        spark.createDataFrame([(f, version) for f in new], "file string, version string").coalesce(1).write.mode("append").parquet(f"{path}/_log")
+    return compacted_ledger(spark, path)

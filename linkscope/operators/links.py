@@ -150,16 +150,19 @@ def external_links(annotated: DataFrame, require_text: bool = False) -> DataFram
     )
 
 
-def link_rich_pages(candidates: DataFrame, min_links: int = 5) -> DataFrame:
+def with_external_links(candidates: DataFrame, min_links: int = 5) -> DataFrame:
     """Candidate page records carrying at least ``min_links`` external hyperlinks.
 
     Counted per record from the record's own array, so there is no shuffle;
     repeated links each count and two captures of one URL are judged apart.
     """
     n = F.size(external_link_array(require_text=False))
-    return candidates.filter(F.coalesce(n, F.lit(0)) >= F.lit(min_links)).select(
-        "record_id", "segment_id", "source_url", "source_domain"
-    )
+    return candidates.filter(F.coalesce(n, F.lit(0)) >= F.lit(min_links))
+
+
+def link_rich_pages(candidates: DataFrame, min_links: int = 5) -> DataFrame:
+    """These records without their links."""
+    return with_external_links(candidates, min_links).select("record_id", "segment_id", "source_url", "source_domain")
 
 
 def distinct_urls(urls: DataFrame, col: str = "source_url") -> DataFrame:

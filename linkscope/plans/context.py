@@ -82,8 +82,13 @@ class Crawl:
         return anchors.external_anchors(self.annotated)
 
     @cached_property
-    def link_rich(self) -> DataFrame:
+    def rich_pages(self) -> DataFrame:
+        """Resource pages with their annotated links."""
         candidates = links.with_annotated_links(
             records.resource_candidates(self.pages, self.keywords), self.suffixes
         )
-        return links.link_rich_pages(candidates, self.min_links)
+        return links.with_external_links(candidates, self.min_links)
+
+    @cached_property
+    def link_rich(self) -> DataFrame:
+        return self.rich_pages.select("record_id", "segment_id", "source_url", "source_domain")

@@ -147,7 +147,7 @@ parsed_links AS (
         FROM parsed WHERE json_type(links_json) = 'ARRAY')
 ),
 link_rich AS (
-  SELECT r.record_id, r.segment_id, r.source_url, r.source_domain
+  SELECT r.rid, r.record_id, r.segment_id, r.source_url, r.source_domain
   FROM response r
   WHERE (lower(r.path_query) LIKE '%resources%' OR lower(r.path_query) LIKE '%links%')
     AND (SELECT count(*) FROM external_links x WHERE x.rid = r.rid) >= 5
@@ -279,3 +279,36 @@ WRITTEN_URL_LINES_SQL = _q(
     UNION ALL
     SELECT NULL AS segment_id, source_url AS line FROM (SELECT DISTINCT source_url FROM link_rich)"""
 )
+
+_RELATED_CTES = _q("").rstrip() + """,
+listed AS (
+  SELECT DISTINCT r.source_url, r.source_domain, x.target_domain AS domain
+  FROM link_rich r JOIN external_links x ON x.rid = r.rid
+),
+sizes AS (SELECT domain, count(*) AS n FROM listed GROUP BY domain),
+pairs AS (
+  SELECT a.domain, b.domain AS related_domain, count(*) AS pages
+  FROM listed a JOIN listed b ON a.source_url = b.source_url AND a.domain <> b.domain
+  GROUP BY ALL HAVING count(*) >= 2
+),
+scored AS (
+  SELECT p.*, p.pages / (a.n + b.n - p.pages) AS similarity
+  FROM pairs p JOIN sizes a ON a.domain = p.domain JOIN sizes b ON b.domain = p.related_domain
+),
+related AS (
+  SELECT domain, CAST(row_number() OVER (PARTITION BY domain ORDER BY similarity DESC, pages DESC, related_domain) AS INTEGER) AS rank,
+         related_domain, pages, similarity
+  FROM scored QUALIFY rank <= 10
+)
+"""
+RELATED_DOMAINS_SQL = _RELATED_CTES + "SELECT domain, rank, related_domain, pages, similarity FROM related"
+LINK_PROSPECTS_SQL = _RELATED_CTES + """
+SELECT domain, CAST(row_number() OVER (PARTITION BY domain ORDER BY matches DESC, source_url) AS INTEGER) AS rank, source_url, matches
+FROM (
+  SELECT r.domain, l.source_url, count(*) AS matches
+  FROM related r JOIN listed l ON l.domain = r.related_domain
+  WHERE l.source_domain <> r.domain
+    AND NOT EXISTS (SELECT 1 FROM listed own WHERE own.source_url = l.source_url AND own.domain = r.domain)
+  GROUP BY ALL
+) QUALIFY rank <= 20
+"""

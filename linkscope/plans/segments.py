@@ -14,7 +14,7 @@ from linkscope.plans.incremental import LEDGER_SCHEMA, Extraction
 from linkscope.session import new_output_dir, path_exists
 from linkscope.sinks.text import write_lines
 from linkscope.sources import segments as S
-from linkscope.sources.tables import read_table, wat_records
+from linkscope.sources.tables import read_table, table_path, wat_records
 
 # Bucket prefix of the archive the path listings refer to.
 ARCHIVE_PREFIX = "s3://xc-archive-7f3a/"
@@ -61,6 +61,14 @@ def ledger_status(spark: SparkSession, base: str) -> DataFrame:
     return LG.ledger_status(read_table(spark, base, "segment_ledger"))
 
 
+def ledger_compaction(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The ledger folded into one current row per segment and mode.
+
+    Name a lasting ``output`` folder to have later calls fold only what was added since.
+    """
+    return LG.fold_ledger(spark, table_path(base, "segment_ledger"), output or new_output_dir(spark, "ledger"))
+
+
 def segment_progress(spark: SparkSession, base: str) -> DataFrame:
     """How many manifest segments are done, failed or pending in each mode."""
     segments = S.resolve_segments(read_table(spark, base, "manifest_lines"))

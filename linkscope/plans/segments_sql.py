@@ -42,6 +42,14 @@ SELECT segment_id, mode,
 FROM segment_ledger GROUP BY segment_id, mode
 """
 
+COMPACTED_LEDGER_SQL = """
+SELECT segment_id, mode, status, recorded_at, host_name, attempts FROM (
+  SELECT *, count(*) OVER (PARTITION BY segment_id, mode) AS attempts,
+    row_number() OVER (PARTITION BY segment_id, mode ORDER BY status = 'done' DESC, recorded_at DESC, host_name) AS place
+  FROM segment_ledger
+) WHERE place = 1
+"""
+
 SEGMENT_PROGRESS_SQL = (
     RESOLVED_CTE
     + """SELECT mode, state, count(*) AS segments FROM (

@@ -12,7 +12,7 @@ written to a path.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ from linkscope.session import path_exists
 LOG_SCHEMA = "segment_id string, delivery string"
 
 
+def next_id(last: str | None) -> str:
+    """An id that sorts after ``last`` and that no interrupted write has used."""
+    return f"{int(last.split('-')[0]) + 1 if last else 1:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def delivery_log(spark: SparkSession, path: str) -> DataFrame:
     """Every delivery written to ``path``, with the segments that it brought."""
     log = f"{path}/_log"
@@ -40,6 +45,7 @@ def deliver(
     segments: Iterable[str] = (),
     format: str = "parquet",
     tables: str | None = None,
+    before_entry: Callable[[str, list[str]], None] | None = None,
     **options: str,
 ) -> None:
     """Write ``df`` as the new content of its own segments and of ``segments``.
@@ -47,16 +53,20 @@ def deliver(
     Name in ``segments`` all that were delivered, so that those without rows in
     this output lose their earlier ones. With ``tables``, a column of ``df``, rows
     go to one table for each of its values, ``<path>/<tables>=<value>``, and all of
-    them change at once.
+    them change at once. ``before_entry`` is called with the delivery's id and its
+    segments when the files are complete but the log does not name them yet; what it
+    writes under that id counts from the same moment.
     """
     spark = df.sparkSession
     last = delivery_log(spark, path).agg(F.max("delivery")).first()[0]
-    delivery = f"{int(last.split('-')[0]) + 1 if last else 1:09d}-{uuid.uuid4().hex[:8]}"
+    delivery = next_id(last)
     folders = [*filter(None, [tables]), "delivery", "segment_id"]
     df.withColumn("delivery", F.lit(delivery)).write.mode("append").options(**options).partitionBy(*folders).format(format).save(path)
     written = spark.read.schema(f"{', '.join(f'{f} string' for f in folders)}").format("parquet" if format == "parquet" else "text").load(path)
     with_rows = {r[0] for r in written.where(F.col("delivery") == delivery).select("segment_id").distinct().collect()}
     brought = sorted(with_rows | set(segments))
+    if before_entry and brought:
+        before_entry(delivery, brought)
     if brought:
         spark.createDataFrame([(s, delivery) for s in brought], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_log")
 

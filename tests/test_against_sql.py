@@ -34,6 +34,9 @@ CASES = [
     (crawl.resource_candidates, crawl_sql.RESOURCE_CANDIDATES_SQL),
     (crawl.reject_summary, crawl_sql.REJECT_SUMMARY_SQL),
     (graph.domain_link_edges, crawl_sql.DOMAIN_LINK_EDGES_SQL),
+    (graph.related_domains, crawl_sql.RELATED_DOMAINS_SQL),
+    (graph.link_prospects, crawl_sql.LINK_PROSPECTS_SQL),
+    (segments.ledger_compaction, segments_sql.COMPACTED_LEDGER_SQL),
     (extract.extract_anchors, crawl_sql.SEGMENT_ANCHOR_COUNTS_SQL),
     (extract.extract_anchors_above_threshold, crawl_sql.SEGMENT_ANCHORS_ABOVE_FIVE_SQL),
     (extract.extract_host_anchors, crawl_sql.SEGMENT_HOST_ANCHOR_COUNTS_SQL),

@@ -1,8 +1,67 @@
-"""Domain PageRank against a dense power iteration, and edge counting."""
+"""Graph jobs against plain versions of them, on small made-up graphs."""
+
+from collections import defaultdict, deque
 
 import numpy as np
+import pytest
+
+from linkscope.operators.graph import distance_from_seeds, exchange_cores, pagerank
+
+EDGES = "source_domain string, target_domain string"
+
+
+def _random_edges(seed, nodes=60, edges=700):
+    """A random graph with a hub, repeated edges, a chain and a clique of five."""
+    rng = np.random.default_rng(seed)
+    found = [tuple(f"n{i}" for i in pair) for pair in rng.integers(0, nodes, (edges, 2)) if pair[0] != pair[1]]
+    found += [(a, b) for i in range(40) for a, b in (("hub", f"n{i}"), (f"n{i}", "hub"))]
+    found += [(f"c{i + d}", f"c{i + 1 - d}") for i in range(9) for d in (0, 1)]
+    found += [(f"k{i}", f"k{j}") for i in range(5) for j in range(5) if i != j]
+    return found + found[:50]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_exchange_cores_equal_peeling(spark, seed):
+    edges = _random_edges(seed)
+    near = defaultdict(set)
+    for a, b in edges:
+        if (b, a) in edges:
+            near[a].add(b)
+    want, left, k = {}, {a: set(bs) for a, bs in near.items()}, 0
+    while left:
+        thin = [a for a, bs in left.items() if len(bs) <= k]
+        if not thin:
+            k += 1
+        for a in thin:
+            want[a] = (len(near[a]), k)
+            for b in left.pop(a):
+                if b in left:
+                    left[b].discard(a)
+    got = exchange_cores(spark.createDataFrame(edges, EDGES)).collect()
+    assert {r.domain: (r.partners, r.core) for r in got} == want
+    assert want["k0"] == (4, 4) and want["c3"] == (2, 1)
+
+
+def test_distances_equal_a_plain_search(spark):
+    edges = _random_edges(3, edges=90) + [("far", "away")]
+    seeds = ["n1", "n2", "c0", "nowhere"]
+    nodes = {n for e in edges for n in e}
+    want = {n: (None, None) for n in nodes}
+    queue = deque(sorted((s, 0, s) for s in seeds if s in nodes))
+    while queue:
+        node, distance, seed = queue.popleft()
+        if want[node][0] is None or (distance, seed) < want[node]:
+            want[node] = (distance, seed)
+            queue += [(b, distance + 1, seed) for a, b in edges if a == node]
+    got = distance_from_seeds(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(s,) for s in seeds], "domain string")).collect()
+    assert len(got) == len(nodes)
+    assert {r.domain: (r.distance, r.seed) for r in got} == want
+    assert want["away"] == (None, None)
+
 
-from linkscope.operators.graph import pagerank
+def test_no_edges(spark):
+    none = spark.createDataFrame([], EDGES)
+    assert exchange_cores(none).collect() == distance_from_seeds(none, spark.createDataFrame([("a",)], "domain string")).collect() == []
 
 
 def _dense_pagerank(edges, d=0.85, tol=1e-14):
