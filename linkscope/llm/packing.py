@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -9,12 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Token ids that follow every document.
 END_ID = 1
+#: Bytes of text encoded together.
+ENCODED_BYTES = 16 << 20
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
@@ -22,17 +26,17 @@ class WordEncoder:
     """Encodes texts with a tokenizer that treats each word by itself.
 
     Such a tokenizer never joins across spaces or between a letter and the
-    punctuation after it, so each distinct word is encoded once and texts are
-    put together from the results. Ids are little-endian unsigned 32-bit bytes.
+    punctuation after it. So Arrow splits the texts and numbers their distinct
+    words, each of these is encoded once, and texts are put together by number.
     """
 
     #: So many words, and so many stems, are remembered before their memory is emptied.
-    MOST_WORDS = 200_000
-    MOST_STEMS = 300_000
+    MOST_WORDS = 400_000
+    MOST_STEMS = 600_000
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.known: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {"": b""}
 
@@ -42,30 +46,44 @@ class WordEncoder:
         for i in range(0, len(plain), 500):
             part = plain[i:i + 500]
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids, word = np.array(encoded.ids, "<u4"), np.array(encoded.word_ids)
-            if len(word) and len(np.unique(word)) == len(part):
-                cuts = [*np.flatnonzero(np.diff(word, prepend=-1)), len(ids)]
-                self.stems.update((s, ids[a:b].tobytes()) for s, a, b in zip(part, cuts, cuts[1:]))
+            ids, word = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
+            cuts = [*np.flatnonzero(np.diff(word, prepend=-1)).tolist(), len(word)]
+            if len(cuts) == len(part) + 1:
+                self.stems.update((s, ids[4 * a:4 * b]) for s, a, b in zip(part, cuts, cuts[1:]))
         rest = [s for s in stems if s not in self.stems]
         for i in range(0, len(rest), 500):
             part = rest[i:i + 500]
             for s, encoded in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
                 self.stems[s] = np.array(encoded.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def _cut(self, word: str) -> tuple[str, str]:
+        """A word's stem and the punctuation after it, which many words share. It is cut
+        only where the stem still ends in a letter once the tokenizer has folded its case."""
+        stem = word.rstrip(_PUNCTUATION)
+        folded = stem.lower()
+        if not folded[-1:].isalpha() or any(s in word for s in self.special):
+            return word, ""
+        # Below this letter, case folding looks at each letter alone.
+        return folded if max(stem) < "\u0130" else stem, word[len(stem):]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin; null counts as empty."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        numbers = words.flatten().dictionary_encode()
+        distinct = numbers.dictionary.to_pylist()
         if len(self.known) > self.MOST_WORDS:
             self.known = {"": b""}
         if len(self.stems) > self.MOST_STEMS:
             self.stems = {"": b""}
-        new = {w for words in split for w in words} - self.known.keys()
-        parts = {}
-        for w in new:
-            stem = w.rstrip(_PUNCTUATION)
-            parts[w] = (stem.lower() if stem.isascii() else stem, w[len(stem):]) if stem[-1:].isalpha() else (w, "")
-        self._learn(list({s for pair in parts.values() for s in pair} - self.stems.keys()))
-        self.known.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = [w for w in distinct if w not in self.known]
+        parts = [self._cut(w) for w in new]
+        self._learn(list({s for pair in parts for s in pair if s not in self.stems}))
+        self.known.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in zip(new, parts))
+        found = [self.known[w] for w in distinct]
+        cuts = np.cumsum([0, *map(len, found)]) // 4
+        lists = pa.LargeListArray.from_arrays(cuts, pa.array(np.frombuffer(b"".join(found), "<u4")))
+        ids = lists.take(numbers.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
 
 @lru_cache(maxsize=1)
@@ -100,13 +118,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(source.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            # Texts are encoded together up to so many bytes; a longer one is encoded alone.
+            run = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)) // ENCODED_BYTES
+            borders = np.flatnonzero(np.diff(run, prepend=-1, append=-1)).tolist()
+            for first, last in zip(borders, borders[1:]):
+                part = batch.slice(first, last - first)
+                ids, begins = encoder.encode(part.column(1))
+                ids = ids.astype("<u4").tobytes()
                 rows = []
-                for r, ids in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids, start = ids + end, 0
-                    for n in binary_lengths(len(ids) // 4, length):
-                        rows.append((r, start, n, ids[4 * start:4 * (start + n)], len(ids) // 4))
+                for r, (begin, stop) in enumerate(zip(begins.tolist(), begins[1:].tolist())):
+                    own, start = ids[4 * begin:4 * stop] + end, 0
+                    for n in binary_lengths(len(own) // 4, length):
+                        rows.append((r, start, n, own[4 * start:4 * (start + n)], len(own) // 4))
                         start += n
                 row, start, n, ids, total = zip(*rows)
                 yield pa.record_batch([part.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(n, pa.int64()), pa.array(ids, pa.binary()), pa.array(total, pa.int64())],

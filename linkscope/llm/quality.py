@@ -113,7 +113,7 @@ def judge_documents(docs: DataFrame, model: TextModel | None, host: str = "sourc
     site = F.struct(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((host, "host"), (path, "path"))))
 
     named = docs.select(F.struct(*own).alias("row"), "text", site.alias("site"))
-    sections = model.evidence(named.select("text", "site")).groupBy("site.host", "site.path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
+    sections = stored(model.evidence(named.select("text", "site")).groupBy("site.host", "site.path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "sections")
     hosts = sections.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     overall = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.sum(F.pow(F.col("host_good"), 2) / F.col("host_n")).alias("squares"), F.count("*").alias("hosts")).first()
     if not overall.n:
@@ -121,12 +121,13 @@ def judge_documents(docs: DataFrame, model: TextModel | None, host: str = "sourc
     mean = min(max(overall.good / overall.n, _SURE), 1 - _SURE)
     spread = max(overall.squares / overall.n - mean**2 - mean * (1 - mean) * overall.hosts / overall.n, 1e-4)
     strength = max(mean * (1 - mean) / spread - 1, 1.0)
-    host_share = (F.col("host_good") + strength * mean) / (F.col("host_n") + strength)
-    share = (F.col("good") + strength * host_share) / (F.col("n") + strength)
-    lift = _odds(share) - F.log(F.lit(mean / (1 - mean)))
-    sites = sections.join(hosts, "host").select(F.struct("host", "path").alias("site"), lift.alias("lift"))
+    # A document's own evidence counts once: what is known of its site leaves it out.
+    own_evidence = F.col("evidence")
+    host_share = (F.greatest(F.col("host_good") - own_evidence, F.lit(0.0)) + strength * mean) / (F.col("host_n") - 1 + strength)
+    share = (F.greatest(F.col("good") - own_evidence, F.lit(0.0)) + strength * host_share) / (F.col("n") - 1 + strength)
+    sites = sections.join(hosts, "host").select(F.struct("host", "path").alias("site"), "n", "good", "host_n", "host_good")
     judged = model.evidence(named).join(sites, "site", "left")
-    quality = 1 / (1 + F.exp(-_odds(F.col("evidence")) - F.col("lift")))
+    quality = 1 / (1 + F.exp(F.log(F.lit(mean / (1 - mean))) - _odds(own_evidence) - _odds(share)))
     return judged.select("row.*", quality.alias("quality")).withColumn("keep", F.col("quality") >= 0.5)
 
 

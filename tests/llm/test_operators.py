@@ -6,10 +6,14 @@ All texts, names and numbers here are made up for the tests.
 import hashlib
 import os
 import re
+from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -107,12 +111,30 @@ def test_packing_round_trip(docs, tokenizer_file):
             assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+@cache
+def _encoders(tokenizer_file):
+    return packing.WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")), Tokenizer.from_file(tokenizer_file)
+
+
+def _same_ids(tokenizer_file, texts):
+    """Whether the word encoder gives the ids of the tokenizer itself for each text."""
+    encoder, tokenizer = _encoders(tokenizer_file)
+    ids, begins = encoder.encode(pa.array(texts, pa.string()))
+    found = [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
+    return found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_words_are_encoded_as_in_whole_texts(tokenizer_file):
-    source = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(source)
-    tokenizer.encode_special_tokens = True
-    texts = ["İstanbul ΣΑΣ. it's 'sun '' don't...!a.b c1,2 ½ <|endoftext|>.\tq\x0b\x85é ́x", "中文字。 กำ 한글\r\n'", "a" * 3000 + "."]
-    assert [np.frombuffer(b, "<u4").tolist() for b in packing.WordEncoder(source).encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert _same_ids(tokenizer_file, [
+        "İstanbul ΣΑΣ. it's 'sun '' don't...!a.b c1,2 ½ .\tq\x0b\x85é ́x", "中文字。 กำ 한글\r\n'", "a" * 3000 + ".", None, "",
+        "SAHİBİ. SAHİBİ Éa. éa. ÑANDÚ, I\u0307. \u0130.", "a <|endoftext|>. b<|startoftext|>c <|endoftext|", "<|startoftext|>",
+    ])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aAé.,'!s İΣ\n\u0301"))), max_size=4))
+def test_any_text_gets_the_ids_of_the_tokenizer(tokenizer_file, texts):
+    assert _same_ids(tokenizer_file, texts)
 
 
 def test_fingerprints(docs):
