@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import struct
 
 from linkscope.llm.containment import without_items
 from linkscope.llm.ngram_join import similar_documents
@@ -20,9 +21,14 @@ from linkscope.llm.scratch import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, with all their own columns.
+
+    A null text is judged as an empty one, rows without a source or language share
+    a site, and repeated rows are each judged alike.
+    """
     model = fit_text_model(docs, good_labels(spark.read.parquet(f"{tables}/labels.parquet")))
-    return judge_documents(docs, model).where("keep").select(docs.columns)
+    rows = docs.select(struct(*docs.columns).alias("row"), "text", "source", "lang")
+    return judge_documents(rows, model).where("keep").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
