@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 #: Token ids that follow every document.
 END_ID = 1
 #: Bytes of text encoded together.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 4 << 20
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
@@ -31,8 +31,8 @@ class WordEncoder:
     """
 
     #: So many words, and so many stems, are remembered before their memory is emptied.
-    MOST_WORDS = 400_000
-    MOST_STEMS = 600_000
+    MOST_WORDS = 200_000
+    MOST_STEMS = 300_000
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
