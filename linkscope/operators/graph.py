@@ -139,3 +139,31 @@ def distance_from_seeds(edges: DataFrame, seeds: DataFrame, src: str = "source_d
         frontier = step.join(reached, "domain", "left_anti").checkpoint()
         reached = reached.union(frontier)
     return nodes.join(reached, "domain", "left")
+
+
+def harmonic_centrality(edges: DataFrame, src: str = "source_domain", dst: str = "target_domain", precision: int = 13) -> DataFrame:
+    """How many other domains reach each domain over links, each counted as one over its distance.
+
+    A domain's sketch holds all domains that reach it in so many steps. Each step
+    merges the sketches of those that link to it, and what the estimated count
+    gains is divided by the step. So a row has a fixed size, whatever its number
+    of domains. An estimate's standard error is about 1.04 / 2**(precision / 2), 1.1 %
+    by default. Returns domain and centrality, 0 where no other domain links.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where(F.col(src) != F.col(dst)).select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("domain")).distinct()
+    reached = nodes.groupBy("domain").agg(F.hll_sketch_agg("domain", precision).alias("sketch")).select(
+        "domain", "sketch", F.lit(1).cast("long").alias("n"), F.lit(0.0).alias("centrality"), F.lit(True).alias("grown")).checkpoint()
+    step = 0
+    while not reached.where("grown").isEmpty():
+        step += 1
+        # Only sketches that grew in the last step can add to others.
+        moved = edges.join(reached.where("grown").select(F.col("domain").alias("src"), "sketch"), "src")
+        arrived = moved.groupBy("dst").agg(F.hll_union_agg("sketch").alias("new"))
+        both = reached.join(arrived, reached["domain"] == arrived["dst"], "left")
+        both = both.withColumn("merged", F.when(F.col("new").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "new")))
+        both = both.withColumn("now", F.greatest("n", F.hll_sketch_estimate("merged")))
+        reached = both.select("domain", F.col("merged").alias("sketch"), F.col("now").alias("n"),
+                              (F.col("centrality") + (F.col("now") - F.col("n")) / step).alias("centrality"), (F.col("now") > F.col("n")).alias("grown")).checkpoint()
+    return reached.select("domain", "centrality")

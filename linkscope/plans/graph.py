@@ -44,6 +44,11 @@ def distance_from_seeds(spark: SparkSession, base: str, seeds: DataFrame | None
     return G.distance_from_seeds(G.domain_link_edges(crawl.annotated), seeds)
 
 
+def domain_harmonic_centrality(spark: SparkSession, base: str) -> DataFrame:
+    """How many other domains reach each domain over links, and how directly, estimated."""
+    return G.harmonic_centrality(G.domain_link_edges(Crawl(spark, base).annotated))
+
+
 def _listed_domains(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The domains on each resource page, stored since several steps read them."""
     out = new_output_dir(spark, name)

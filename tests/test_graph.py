@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from linkscope.operators.graph import distance_from_seeds, exchange_cores, pagerank
+from linkscope.operators.graph import distance_from_seeds, exchange_cores, harmonic_centrality, pagerank
 
 EDGES = "source_domain string, target_domain string"
 
@@ -59,9 +59,36 @@ def test_distances_equal_a_plain_search(spark):
     assert want["away"] == (None, None)
 
 
+def _exact_centrality(edges):
+    into = defaultdict(set)
+    for a, b in edges:
+        into[b].add(a)
+    for node in {n for e in edges for n in e}:
+        seen, ring, total, step = {node}, {node}, 0.0, 0
+        while ring:
+            step += 1
+            ring = set().union(*(into[n] for n in ring)) - seen
+            seen |= ring
+            total += len(ring) / step
+        yield node, total
+
+
+def test_centrality_is_near_the_exact_one(spark):
+    """Over a few thousand domains with hubs, chains and unreached ones."""
+    rng = np.random.default_rng(8)
+    targets = (rng.pareto(1.2, 9000) * 20).astype(int) % 3000
+    edges = [(f"d{a}", f"d{b}") for a, b in zip(rng.integers(0, 3000, 9000), targets) if a != b] + [(f"c{i}", f"c{i + 1}") for i in range(8)]
+    got = dict(harmonic_centrality(spark.createDataFrame(edges, EDGES)).collect())
+    want = dict(_exact_centrality(edges))
+    assert got.keys() == want.keys()
+    assert all((got[d] == 0) == (want[d] == 0) for d in want)
+    errors = sorted(abs(got[d] / want[d] - 1) for d in want if want[d])
+    assert errors[-1] < 0.2 and errors[int(0.95 * len(errors))] < 0.05
+
+
 def test_no_edges(spark):
     none = spark.createDataFrame([], EDGES)
-    assert exchange_cores(none).collect() == distance_from_seeds(none, spark.createDataFrame([("a",)], "domain string")).collect() == []
+    assert exchange_cores(none).collect() == distance_from_seeds(none, spark.createDataFrame([("a",)], "domain string")).collect() == harmonic_centrality(none).collect() == []
 
 
 def _dense_pagerank(edges, d=0.85, tol=1e-14):
