@@ -28,6 +28,11 @@ RECORD_KEYS = ["record_id", "segment_id", "file_name", "record_offset"]
 PARSED_COLUMNS = ["record_id", "segment_id", "warc_type", "source_url", "links"]
 
 
+def capture_date(df: DataFrame) -> list[str]:
+    """The column of capture times, where the records have one; every stage hands it on."""
+    return [c for c in df.columns if c == "warc_date"]
+
+
 def metadata_records(records: DataFrame) -> DataFrame:
     """Keep records whose outer WARC type is exactly ``metadata`` (case-sensitive)."""
     return records.filter(F.col("record_type") == F.lit("metadata"))
@@ -44,18 +49,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     # Headers such as Set-Cookie repeat, and with them the names in an object.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    meta = metadata_records(records).select(*RECORD_KEYS, "content_length", "payload")
+    keys = [*RECORD_KEYS, *capture_date(records)]
+    meta = metadata_records(records).select(*keys, "content_length", "payload")
     payload = F.col("payload")
     len_ok = wj.length_ok(payload, F.col("content_length"))
     stage1 = meta.select(
-        *RECORD_KEYS,
+        *keys,
         len_ok.alias("_len_ok"),
         payload.rlike(wj.OBJECT_START).alias("_obj_start"),
         F.when(len_ok, wj.parse_payload(payload)).alias("_v"),
     )
     v = F.col("_v")
     stage2 = stage1.select(
-        *RECORD_KEYS,
+        *keys,
         "_len_ok",
         (wj.is_one_document(v) & F.col("_obj_start")).alias("_json_ok"),
         wj.warc_type_is_string(v).alias("_type_ok"),
@@ -86,7 +92,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         )
     )
     stage4 = stage3.select(
-        *RECORD_KEYS,
+        *keys,
         reason.alias("reason"),
         "warc_type",
         "source_url",
@@ -141,6 +147,7 @@ def response_pages(
     keyed = kept.select(
         "record_id",
         "segment_id",
+        *capture_date(classified),
         "source_url",
         "host",
         "path_query",
@@ -150,6 +157,7 @@ def response_pages(
     pages = keyed.select(
         "record_id",
         "segment_id",
+        *capture_date(classified),
         "source_url",
         "host",
         "path_query",

@@ -14,6 +14,7 @@ from linkscope.functions.anchors import normalize_anchor
 from linkscope.functions.urls import domain_key, domain_from_key, url_parts
 from linkscope.operators import anchors as A
 from linkscope.operators import links as L
+from linkscope.operators import history, search
 from linkscope.operators import records as R
 from linkscope.operators.stages import fence
 from linkscope.plans.context import Crawl
@@ -218,6 +219,26 @@ def site_keywords(spark: SparkSession, base: str) -> DataFrame:
     return A.characteristic_words(spark.read.parquet(out))
 
 
+def anchor_search(spark: SparkSession, base: str, phrases: DataFrame | None = None) -> DataFrame:
+    """The ten best target domains for each phrase, by what others call them.
+
+    ``phrases`` has a column phrase; by default these are the hundred most used anchors.
+    """
+    out = new_output_dir(spark, "anchor_search")
+    crawl = Crawl(spark, base)
+    search.anchor_index(crawl.anchors).write.parquet(out)
+    if phrases is None:
+        phrases = A.top_anchors(A.anchor_counts(crawl.anchors), 100).select(F.col("anchor").alias("phrase"))
+    return search.search_index(spark.read.parquet(out), phrases)
+
+
+def backlink_history(spark: SparkSession, base: str) -> DataFrame:
+    """When each external link was first and last seen on its page, and when it was gone."""
+    out = new_output_dir(spark, "backlink_history")
+    history.page_captures(Crawl(spark, base).annotated).write.parquet(out)
+    return history.backlink_history(spark.read.parquet(out))
+
+
 def top_external_anchors(spark: SparkSession, base: str) -> DataFrame:
     """The hundred most used external anchors, ranked."""
     return A.top_anchors(A.anchor_counts(Crawl(spark, base).anchors), 100)

@@ -312,3 +312,49 @@ FROM (
   GROUP BY ALL
 ) QUALIFY rank <= 20
 """
+
+_DATES = """,
+dates AS (SELECT DISTINCT record_id, warc_date FROM wat_records)"""
+BACKLINK_HISTORY_SQL = _q(_DATES + """,
+captures AS (SELECT DISTINCT source_url, warc_date FROM response JOIN dates USING (record_id)),
+held AS (SELECT DISTINCT source_url, url, warc_date FROM external_links JOIN dates USING (record_id)),
+history AS (
+  SELECT source_url, url, min(warc_date) AS first_seen, max(warc_date) AS last_seen, count(*) AS captures FROM held GROUP BY source_url, url
+)
+SELECT source_url, url, first_seen, last_seen,
+  (SELECT min(c.warc_date) FROM captures c WHERE c.source_url = h.source_url AND c.warc_date > h.last_seen) AS lost_at, captures
+FROM history h
+""")
+ANCHOR_BURSTS_SQL = _q(_DATES + f""",
+daily AS (
+  SELECT CAST(warc_date AT TIME ZONE 'UTC' AS DATE) AS day, {_anchor('text')} AS anchor, count(*) AS links
+  FROM external_links JOIN dates USING (record_id) WHERE text IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT day, sum(links) AS total FROM daily GROUP BY day),
+usual_totals AS (
+  SELECT t.day, sum(p.total) AS total FROM totals t JOIN totals p ON p.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY t.day
+),
+usual AS (
+  SELECT d.day, d.anchor, sum(p.links) AS links
+  FROM daily d JOIN daily p ON p.anchor = d.anchor AND p.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY d.day, d.anchor
+)
+SELECT d.day, d.anchor, d.links, d.links / t.total AS share, coalesce(u.links, 0) / ut.total AS usual_share
+FROM daily d JOIN totals t ON t.day = d.day JOIN usual_totals ut ON ut.day = d.day
+LEFT JOIN usual u ON u.day = d.day AND u.anchor = d.anchor
+WHERE d.links > 5 AND d.links * ut.total >= 3 * coalesce(u.links, 0) * t.total
+""")
+ANCHOR_SEARCH_SQL = _q(""",
+words AS (SELECT target_domain, unnest(string_split(anchor, ' ')) AS word FROM (SELECT DISTINCT target_domain, host, anchor FROM anchors)),
+found AS (SELECT target_domain, word, count(*) AS tf FROM words WHERE word <> '' GROUP BY target_domain, word),
+lengths AS (SELECT target_domain, sum(tf) AS len FROM found GROUP BY target_domain),
+spread AS (SELECT word, count(*) AS n FROM found GROUP BY word),
+phrases AS (SELECT anchor AS phrase FROM anchors GROUP BY anchor ORDER BY count(*) DESC, anchor LIMIT 100),
+wanted AS (SELECT DISTINCT phrase, unnest(string_split(phrase, ' ')) AS word FROM phrases),
+scores AS (
+  SELECT phrase, target_domain, round(sum(
+    ln(1 + ((SELECT count(*) FROM lengths) - n + 0.5) / (n + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / (SELECT avg(len) FROM lengths))), 9) AS score
+  FROM wanted JOIN found USING (word) JOIN spread USING (word) JOIN lengths USING (target_domain) GROUP BY phrase, target_domain
+)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY score DESC, target_domain) AS INTEGER) AS rank, target_domain, score
+FROM scores QUALIFY rank <= 10
+""")

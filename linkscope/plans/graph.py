@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.urls import domain_from_key, domain_key, url_parts
 from linkscope.operators import graph as G
 from linkscope.operators import related as R
+from linkscope.operators import regions
 from linkscope.operators.stages import fence
 from linkscope.plans import stored
 from linkscope.plans.context import Crawl
@@ -49,6 +50,11 @@ def domain_harmonic_centrality(spark: SparkSession, base: str) -> DataFrame:
     return G.harmonic_centrality(G.domain_link_edges(Crawl(spark, base).annotated))
 
 
+def link_graph_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Which domains all reach one another, and which lie before or behind the largest such group."""
+    return regions.link_regions(G.domain_link_edges(Crawl(spark, base).annotated))
+
+
 def _listed_domains(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The domains on each resource page, stored since several steps read them."""
     out = new_output_dir(spark, name)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkscope.operators import anchors as A
+from linkscope.operators import bursts
 from linkscope.operators import records as R
 from linkscope.plans.context import Crawl
 from linkscope.session import new_output_dir, path_exists
@@ -134,6 +135,29 @@ def streaming_host_anchor_counts(spark: SparkSession, base: str) -> DataFrame:
     return _run_anchor_totals(spark, base, track_hosts=True)
 
 
+def running_daily_counts(
+    spark: SparkSession, base: str, source: str, output: str, max_files: int | None = None, glob: str | None = None
+) -> StreamingQuery:
+    """Start the running counts of external anchors for each day of capture."""
+    schema = read_table(spark, base, "wat_records").schema
+    annotated = Crawl(spark, base, file_stream(spark, source, schema, max_files, glob)).annotated
+    return start_running_counts(bursts.daily_anchor_counts(annotated), f"{output}/totals", f"{output}/checkpoint")
+
+
+def streaming_anchor_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Anchors whose share of a day's external links jumps, over WAT records read as a stream.
+
+    Daily counts are kept for good, so a late record counts on its own day and can
+    add, change or withdraw a burst.
+    """
+    out = new_output_dir(spark, "anchor_bursts")
+    source, glob = stream_source(spark, base, "wat_records")
+    rejects = quarantine_rejects(spark, base, source, out, glob=glob)
+    running_daily_counts(spark, base, source, out, glob=glob).awaitTermination()
+    rejects.awaitTermination()
+    return bursts.anchor_bursts(current_totals(spark, f"{out}/totals", ["day", "anchor"]))
+
+
 def append_resource_pages(
     spark: SparkSession,
     base: str,

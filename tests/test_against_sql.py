@@ -34,6 +34,9 @@ CASES = [
     (crawl.resource_candidates, crawl_sql.RESOURCE_CANDIDATES_SQL),
     (crawl.reject_summary, crawl_sql.REJECT_SUMMARY_SQL),
     (graph.domain_link_edges, crawl_sql.DOMAIN_LINK_EDGES_SQL),
+    (crawl.backlink_history, crawl_sql.BACKLINK_HISTORY_SQL),
+    (crawl.anchor_search, crawl_sql.ANCHOR_SEARCH_SQL),
+    (streaming.streaming_anchor_bursts, crawl_sql.ANCHOR_BURSTS_SQL),
     (graph.related_domains, crawl_sql.RELATED_DOMAINS_SQL),
     (graph.link_prospects, crawl_sql.LINK_PROSPECTS_SQL),
     (segments.ledger_compaction, segments_sql.COMPACTED_LEDGER_SQL),
