@@ -2,11 +2,15 @@
 
 Texts that differ only in case, punctuation, white space, copyright lines or
 equivalent spellings have the same canonical form, and so the same digest.
+
+The folder ``license_texts`` holds the known texts. A file is named for its
+licence; what follows a ``~`` tells apart several texts or notices of one.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +43,38 @@ KNOWN = [
     ("MIT", _MIT), ("MIT", "MIT License\n" + _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT), ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
     ("ISC", _ISC + _ISC_END), ("ISC", "ISC License\n" + _ISC + _ISC_END),
     ("0BSD", _ISC.split(", provided")[0] + ". " + _ISC_END),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("LicenseRef-All-rights-reserved", "All rights reserved."),
 ]
 
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: Headings that people put above texts which have none.
+HEADINGS = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License", "Zlib": "zlib License"}
+
+#: Ends the terms; what follows tells how to apply them, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """(license, text) of all known texts and notices, each with and without a heading,
+    a line that reserves all rights, and an appendix on how to apply the licence."""
+    rows = list(KNOWN)
+    for file in sorted(TEXTS.glob("*.txt")):
+        name, text = file.stem.split("~")[0], file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        for form in {text, terms + end, terms}:
+            for heading in {"", HEADINGS.get(name, "")}:
+                rows += [(name, f"{heading}\n{form}"), (name, f"{heading}\nAll rights reserved.\n{form}")]
+    return spark.createDataFrame(rows, "license string, text string")
+
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without copyright lines and empty ones."""
+    """The lines of a text in canonical form, without copyright lines, list numbers and empty lines."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b(?! notice| holder)|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(text, r"(?m)^[ \t]*\(?[0-9]{1,2}[.)][ \t]+", "")
     text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, text)
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
@@ -90,4 +116,4 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that ``documents`` consist of or state."""
-    return scan_licenses(spark.read.parquet(f"{tables}/documents.parquet"), spark.createDataFrame(KNOWN, "license string, text string"))
+    return scan_licenses(spark.read.parquet(f"{tables}/documents.parquet"), known_licenses(spark))
