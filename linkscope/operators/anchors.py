@@ -160,6 +160,7 @@ def heavy_anchors(counts: DataFrame, phi: float = 0.001) -> DataFrame:
 
     The total is one global sum brought back as a single number; the filter
     then runs on the distributed counts, so no anchor list is ever collected.
+    ``counts`` is a stored result of :func:`anchor_counts`, since it is read twice.
     """
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.filter(F.col("count") >= F.lit(phi * total)).select(

@@ -54,7 +54,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")).checkpoint()
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (
         e.join(out_w, "src")

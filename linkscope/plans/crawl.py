@@ -251,4 +251,6 @@ def approx_anchor_host_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_heavy_anchors(spark: SparkSession, base: str) -> DataFrame:
     """Anchors carrying at least a thousandth of all qualifying links."""
-    return A.heavy_anchors(A.anchor_counts(Crawl(spark, base).anchors), 0.001)
+    out = new_output_dir(spark, "approx_heavy_anchors")
+    A.anchor_counts(Crawl(spark, base).anchors).write.parquet(out)
+    return A.heavy_anchors(spark.read.parquet(out), 0.001)
