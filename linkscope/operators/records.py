@@ -43,17 +43,22 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     Returns one row per metadata record with ``reason`` (null for readable
     records), ``warc_type``, ``source_url``, ``links``, and the source URL's
-    ``host``, ``path_query`` and ``source_blank`` flag. The payload is parsed
-    once; the columns are materialised behind a fence so later filters do not
-    re-run the parse.
+    ``host``, ``path_query`` and ``source_blank`` flag.
+    """
+    return check_records(metadata_records(records), [*RECORD_KEYS, *capture_date(records)])
+
+
+def check_records(records: DataFrame, keys: list[str]) -> DataFrame:
+    """What :func:`classify_records` finds, for records of any outer type, after the columns ``keys``.
+
+    The payload is parsed once; the columns are materialised behind a fence so
+    later filters do not re-run the parse.
     """
     # Headers such as Set-Cookie repeat, and with them the names in an object.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    keys = [*RECORD_KEYS, *capture_date(records)]
-    meta = metadata_records(records).select(*keys, "content_length", "payload")
     payload = F.col("payload")
     len_ok = wj.length_ok(payload, F.col("content_length"))
-    stage1 = meta.select(
+    stage1 = records.select(
         *keys,
         len_ok.alias("_len_ok"),
         payload.rlike(wj.OBJECT_START).alias("_obj_start"),
