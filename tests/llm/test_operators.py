@@ -258,6 +258,53 @@ def test_telephone_numbers_and_dates_of_several_countries(spark):
         assert new.where(valid).count() == dates.count()
 
 
+def test_values_have_one_pseudonym_in_every_notation(spark):
+    """All numbers are made up, or published examples."""
+    groups = [
+        ["+1 415 555 0123", "+14155550123", "+1 (415) 555-0123", "(415) 555-0123"], ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "020 7946 0958"],
+        ["1999-12-31", "31/12/1999", "12/31/1999", "31.12.1999"], ["2001-06-05", "05/06/2001", "5.6.2001"], ["2001-05-06", "05/06/2001", "6.5.2001"], ["2004-07-07", "7/7/2004"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"], ["GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819"], ["123-45-6789"],
+    ]
+    same = ["DE88370400440532013000", "666-45-6789", "2001-13-05"]
+    texts = [t for g in groups for t in g] + same
+    # Some have another number beside them.
+    after = [" 12, please" if t[:2] in ("+1", "DE", "GB") else ", please" for t in texts]
+    rows = spark.createDataFrame([(f"see {t}{end}",) for t, end in zip(texts, after)], "text string").coalesce(1)
+    out = dict(zip(texts, (r.text[4:-len(after[i])] for i, r in enumerate(pseudonyms.pseudonymize(rows, "key").collect()))))
+    assert all(new != old and re.sub(r"\d+", "", new) == re.sub(r"\d+", "", old) for old, new in out.items() if old not in same)
+    assert [out[t] for t in same] == same
+
+    def value(t):
+        """The number or date that a notation stands for."""
+        parts = [int(p) for p in re.split("[./-]", t)] if re.fullmatch(r"[\d./-]{8,10}", t) else []
+        if parts:
+            return parts if "-" in t else parts[::-1] if "." in t else sorted(parts)
+        return re.sub(r"^(0|\+44(?:\(0\))?|\+1)", "", re.sub(r"[ -]|\((?!0\))|(?<!\(0)\)", "", t))
+
+    for group in groups:
+        first = value(out[group[0]])
+        for t in group[1:]:
+            new = value(out[t])
+            assert new == (sorted(first) if "/" in t else first), (t, out[t], out[group[0]])
+    for t in ("DE89370400440532013000", "GB29NWBK60161331926819"):
+        assert int("".join(str(int(c, 36)) for c in out[t][4:] + out[t][:4])) % 97 == 1
+
+
+def test_dates_and_social_security_numbers_stay_apart(spark):
+    days = spark.sql("select explode(transform(sequence(date'1901-01-01', date'1928-12-31'), d -> string(d))) text")
+    new = pseudonyms.pseudonymize(days, "key")
+    assert new.where("try_to_date(text) between '1901-01-01' and '1928-12-31'").distinct().count() == days.count() == 10_227
+    numbers = spark.range(1, 900).where("id != 666").selectExpr("format_string('%03d-12-3456', id) text")
+    assert pseudonyms.pseudonymize(numbers, "key").where(F.col("text").rlike(f"^{pseudonyms._SOCIAL}$")).distinct().count() == 898
+
+
+def test_plans_do_not_show_the_key(spark, docs, capsys):
+    out = pseudonyms.pseudonymize(docs, "a-made-up-secret")
+    out.collect()
+    out.explain("extended")
+    assert "a-made-up-secret" not in capsys.readouterr().out
+
+
 def test_quality(spark, docs):
     assert {r.keep for r in quality.judge_documents(docs, quality.fit_text_model(docs, spark.createDataFrame([], "doc_id long, good int"))).collect()} == {True}
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("some plain words "), F.when(F.col("id") % 2 == 1, "dreadful ").otherwise(""), F.lit("and "), F.col("id").cast("string")).alias("text"), F.lit(None).cast("string").alias("source"), F.lit("en").alias("lang"))
