@@ -1,16 +1,18 @@
 """Links between texts whose word shingles overlap, by a grouped prefix join.
 
-Two texts with Jaccard similarity of at least ``percent`` / 100 share one of the
-first few shingles of each, in any fixed order of all shingles. Texts with equal
+Two texts with Jaccard similarity of at least ``percent`` / 100 share some of the
+first shingles of each, in any fixed order of all shingles. Texts with equal
 shingle sets are one class; classes with the same first shingles and the same
-size form a group. Groups that share such a shingle, and whose sizes and
+size form a group. Groups that share enough such shingles, and whose sizes and
 positions allow the overlap, are paired, then expanded to their members, whose
-whole sets are compared.
+whole sets are compared. One shared shingle is never enough, save for the
+shortest texts: the more texts there are, the more of them share one by chance.
 
 A large family of near copies would give a pair for every two of its members.
 So each shingle's groups are first compared with one of them only, the group in
 which that shingle comes earliest. What this links is already one component,
-and only pairs across components are compared after it.
+and only pairs across components are compared after it. The first comparison
+may leave out any pair; the second one finds every link that is still missing.
 """
 
 from __future__ import annotations
@@ -69,6 +71,13 @@ def _id_hashes(ids: pa.Array) -> np.ndarray:
     return mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
 
 
+def _least_shared(n):
+    """How many of their first shingles two similar sets must share, if the smaller
+    one's size is ``n`` (a number or a column). Each one asked for makes what counts
+    as first longer by one."""
+    return 2 + n // 100 if isinstance(n, int) else 2 + F.floor(n / 100)
+
+
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, and its first shingles."""
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs.select("text"), words))
@@ -80,7 +89,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for h in shingle_sets(batch.column(1), words):
                 n = len(h)
                 rank = np.minimum(counts[h % np.uint64(ORDER_BUCKETS)], 2**24 - 1) << np.uint64(40) | h >> np.uint64(24)
-                keep = n - -(-percent * n // 100) + 1 if n else 0
+                keep = n - -(-percent * n // 100) + _least_shared(n) if n else 0
                 sizes.append(n)
                 low.append(h.sum(dtype=np.uint64))
                 high.append(((h ^ h >> np.uint64(29)) * np.uint64(0x9FB21C651E98DF25)).sum(dtype=np.uint64))
@@ -125,10 +134,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
 
 def _possible(n: Column, at: Column, m: Column, there: Column, percent: int) -> Column:
-    """Whether sets of sizes n and m can overlap enough if the first shingle that
-    they share has these positions."""
-    return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (F.least(n - at, m - there) * (100 + percent) >= (n + m) * percent))
+    """Whether a shingle with these positions in sets of sizes n and m can be among
+    the first :func:`_least_shared` that they share, if they overlap enough."""
+    left = F.least(n - at, m - there) + _least_shared(F.least(n, m)) - 1
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left * (100 + percent) >= (n + m) * percent)
+
+
+def _sharing(places: DataFrame, least: Column, percent: int) -> DataFrame:
+    """The pairs (g, h) of groups with ``least`` rows or more, one for each shingle that
+    they share, or with as many as the whole overlap that similar sets of their sizes have.
+
+    ``places`` has g, h and the sizes of their sets, ``small`` and ``large``.
+    """
+    counted = places.groupBy("g", "h", "small", "large").agg(F.count("*").alias("shared"))
+    whole = F.col("shared") * (100 + percent) >= (F.col("small") + F.col("large")) * percent
+    return counted.where((F.col("shared") >= least) | whole).select("g", "h").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -159,23 +179,29 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Stored, so that Spark can split the join where very many texts hold a shingle.
     earliest = stored(earliest, "earliest")
     shared = stored(places.join(earliest, "shingle"), "shared")
-    spokes = shared.where(_possible(F.col("n"), F.col("at"), F.col("lead.n"), F.col("lead.at"), percent)).select("group", F.col("lead.group").alias("b")).where("group != b").distinct()
+    lead = F.col("lead.n")
+    spokes = shared.where(_possible(F.col("n"), F.col("at"), lead, F.col("lead.at"), percent) & (F.col("group") != F.col("lead.group")))
+    spokes = spokes.select(F.col("group").alias("g"), F.col("lead.group").alias("h"), F.least("n", lead).alias("small"), F.greatest("n", lead).alias("large"))
+    spokes = _sharing(spokes, F.lit(2), percent).toDF("group", "b")
     spokes = spokes.join(members, "group").select(F.col("id").alias("a"), "b").union(members.where("id != group"))
     links = stored(_verified(spokes, docs, words, percent), "links")
     hubs = connected_components(links)
 
     members = members.join(hubs, members.id == hubs.node, "left").select("id", "group", F.coalesce("component", "id").alias("hub"))
     members = stored(members, "members")
-    span = members.groupBy("group").agg(F.min("hub").alias("least"), F.max("hub").alias("most"), F.count("*").alias("classes"))
-    open_places = shared.select("shingle", "group", "n", "at").join(span, "group")
-    # Where only two classes hold a shingle, they have been compared already.
-    mixed = open_places.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m"), F.sum("classes").alias("c")).where("l < m and c > 2").select("shingle")
-    open_places = stored(open_places.join(mixed, "shingle"), "shared")
-    x, y = open_places.alias("x"), open_places.alias("y")
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
+    span = members.groupBy("group").agg(F.min("hub").alias("least"), F.max("hub").alias("most"))
+    open_places = shared.select("shingle", "group", "n", "at", (F.col("group") == F.col("lead.group")).alias("leads")).join(span, "group")
+    # Most of a shingle's groups are in one component, that of the lead; of these, no two are compared.
+    mixed = open_places.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m"), F.max(F.when(F.col("leads"), F.col("least"))).alias("main")).where("l < m")
+    open_places = open_places.join(mixed.select("shingle", "main"), "shingle").withColumn("apart", F.expr("least != main or most != main"))
+    open_places = stored(open_places.drop("leads", "main"), "shared")
+    x, y = open_places.where("apart").alias("x"), open_places.alias("y")
+    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & ((F.col("x.group") < F.col("y.group")) | ~F.col("y.apart"))
                     & ((F.col("x.least") != F.col("y.most")) | (F.col("x.most") != F.col("y.least")))
                     & _possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), percent))
-    across = across.select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
+    across = across.select(*(f(f"x.{c}", f"y.{c}").alias(name) for f, c, name in (
+        (F.least, "group", "g"), (F.greatest, "group", "h"), (F.least, "n", "small"), (F.greatest, "n", "large"))))
+    across = _sharing(across, _least_shared(F.col("small")), percent)
     across = across.union(span.where("least < most").select("group", "group"))
     left, right = members.toDF("a", "g", "hub_a"), members.toDF("b", "h", "hub_b")
     rest = across.join(left, "g").join(right, "h").where("hub_a != hub_b and (g != h or a < b)").select("a", "b")

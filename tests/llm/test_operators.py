@@ -76,6 +76,37 @@ def test_chains_of_near_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 3, 90).collect()} == {i: i - i % 3 for i in texts}
 
 
+def test_texts_that_share_one_run_are_not_compared(spark, monkeypatch):
+    """Also if that run comes first in the order of all of them."""
+    pairs, verified = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "shingle_frequencies", lambda texts, words: np.zeros(ngram_join.ORDER_BUCKETS, np.uint64))
+    monkeypatch.setattr(ngram_join, "_verified", lambda found, *rest: pairs.append(found.count()) or verified(found, *rest))
+    first = min((f"one{i} shared run" for i in range(5000)), key=lambda run: next(ngram_join.shingle_sets(pa.array([run]), 3))[0])
+    rows = spark.createDataFrame([(i, " ".join([*(f"t{i}w{j}" for j in range(40)), first])) for i in range(12)], "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in ngram_join.similar_documents(rows, 3, 90).collect())
+    assert pairs == [0, 0]
+
+
+@pytest.mark.parametrize("percent", [50, 90])
+def test_similar_documents_of_all_sizes(spark, percent):
+    """Against a comparison of all pairs, with copies that lack some words or have others."""
+    rng = np.random.default_rng(percent)
+    texts = {}
+    for i in range(240):
+        words = texts[int(rng.integers(i))].split() if i % 4 else [f"w{w}" for w in rng.integers(0, 400, rng.choice([1, 2, 3, 12, 40, 250]))]
+        for _ in range(int(rng.integers(0, 2 + len(words) // 15)) if i % 4 else 0):
+            words[int(rng.integers(len(words)))] = f"w{rng.integers(0, 400)}"
+        texts[i] = " ".join(words[:max(1, len(words) - int(rng.integers(0, 3)))])
+    sets, smallest = {i: shingles(t, 1) for i, t in texts.items()}, {i: i for i in texts}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and smallest[a] != smallest[b]:
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = {i: low if c == high else c for i, c in smallest.items()}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 1, percent).collect()} == smallest
+
+
 def test_one_of_similar_documents_stays(spark, docs):
     """Also rows without a doc_id, and one of those equal in doc_id and text."""
     more = docs.union(docs.where("doc_id is null")).union(docs.where("doc_id is null").withColumn("text", F.lit("no number")))
