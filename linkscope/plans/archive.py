@@ -84,10 +84,13 @@ def extract_manifest(
 
     ``segments`` has ``segment_id`` and ``wat_glob``; ``tables`` holds the suffix
     table. Outputs and ledgers stay in ``output``, where a later call goes on with
-    the segments not yet attempted. Returns what became of each segment and mode.
+    the segments not yet attempted. Each archive is parsed once for both modes.
+    Returns what became of each segment and mode.
     """
+    parsed: dict[str, str | None] = {}
     runs = [
-        Extraction(spark, tables, None, f"{output}/{mode}", mode, keywords=keywords, min_links=min_links)
+        Extraction(spark, tables, None, f"{output}/{mode}", mode, keywords=keywords, min_links=min_links,
+                   pages=f"{output}/pages", parsed=parsed)
         for mode in ("anchor", "link")
     ]
     for run in runs:

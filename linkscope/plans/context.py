@@ -56,6 +56,11 @@ class Crawl:
         classified = self.classified
         table = F.when(F.col("reason").isNull(), "pages").otherwise("rejects")
         deliver(classified.withColumn("table", table), path, self.segments, tables="table")
+        self.use_pages(path)
+
+    def use_pages(self, path: str) -> None:
+        """Read the page table that :meth:`keep_pages` wrote to ``path``, and no record."""
+        classified = self.classified
         self.classified = read_delivered(self.spark, path, classified.schema, table="table=pages")
         self.rejects = read_delivered(self.spark, path, records.rejected(classified).schema, table="table=rejects")
 

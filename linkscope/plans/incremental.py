@@ -4,7 +4,8 @@ The run finds the segments not yet attempted in its mode, extracts them in
 batches (one Spark job per batch, several segments per job), writes each
 segment's output folder before its ledger rows, and appends one ledger row per
 segment: ``done``, or ``failed`` with the error text when the segment has no
-WAT records or its job fails on its own. What all segments share is read before
+WAT records or its job fails on its own. Where the error names an archive, the
+segments that it belongs to have failed, and the others are done again together. What all segments share is read before
 the first of them, so that a missing table fails the run and retires no segment.
 A stop request is honoured between batches; a restart reads the ledger and
 carries on. Outputs are replaced per segment, so a segment cut off by a crash
@@ -13,11 +14,13 @@ carries on. Outputs are replaced per segment, so a segment cut off by a crash
 
 from __future__ import annotations
 
+import re
 import socket
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ from linkscope.plans.extract import extract_anchor_segments, extract_resource_se
 from linkscope.session import matching_files, path_exists
 from linkscope.sinks.text import read_by_segment
 from linkscope.sources.tables import domain_suffixes
-from linkscope.sources.wat import read_wat
+from linkscope.sources.wat import read_wat, segments_of
 
 LEDGER_SCHEMA = (
     "segment_id string, mode string, status string, recorded_at timestamp, "
@@ -38,6 +41,11 @@ LEDGER_SCHEMA = (
 NO_INPUT = "no WAT records"
 
 
+def _plain_path(path: str) -> str:
+    """A file's path without the differences in how Spark and Hadoop write it."""
+    return re.sub(r"\Afile:/+", "/", path)
+
+
 @dataclass
 class Extraction:
     """One resumable extraction setup.
@@ -49,6 +57,11 @@ class Extraction:
     (parsed records), ``<output>/rejects`` and ``<output>/ledger``. ``stop_file``, when it exists, stops the run
     between batches; ``should_stop`` is the same check as a callback.
     ``keywords`` and ``min_links`` say what a resource page is (``link`` mode).
+
+    Runs of several modes over the same archives can share the parsed records: give
+    them the same ``pages`` folder, in place of ``<output>/pages``, and the same
+    ``parsed``, a dict that is empty at first. It gets each segment parsed, with the
+    error if an archive can't be read, and what it holds is not parsed again.
     """
 
     spark: SparkSession
@@ -63,6 +76,8 @@ class Extraction:
     should_stop: Callable[[list[str]], bool] | None = None
     keywords: Sequence[str] = Crawl.keywords
     min_links: int = Crawl.min_links
+    pages: str | None = None
+    parsed: dict[str, str | None] | None = None
     _archives: dict[str, set[str]] = field(default_factory=dict, init=False)
 
     @property
@@ -96,16 +111,31 @@ class Extraction:
     def _suffixes(self) -> dict[int, list[str]]:
         return domain_suffixes(self.spark, self.base)
 
-    def _extract(self, segment_ids: list[str]) -> None:
-        mine = F.col("segment_id").isin(segment_ids)
+    def _crawl(self, segment_ids: list[str]) -> Crawl:
         if self.records is None:
             records = read_wat(self.spark, sorted(set().union(*map(self._archives.get, segment_ids))))
         else:
-            records = self.records.filter(mine)
+            records = self.records.filter(F.col("segment_id").isin(segment_ids))
         crawl = Crawl(self.spark, self.base, records)
         crawl.suffixes, crawl.keywords, crawl.min_links = self._suffixes, self.keywords, self.min_links
         crawl.segments = segment_ids
-        crawl.keep_pages(f"{self.output}/pages")
+        return crawl
+
+    def _extract(self, segment_ids: list[str]) -> None:
+        mine = F.col("segment_id").isin(segment_ids)
+        pages = self.pages or f"{self.output}/pages"
+        new = [s for s in segment_ids if s not in (self.parsed or {})]
+        crawl = self._crawl(new or segment_ids)
+        if new:
+            crawl.keep_pages(pages)
+            if self.parsed is not None:
+                # Of other segments whose archives are among these, the table may now hold a part only.
+                for s in segments_of(f for own in new for f in self._archives.get(own, ())):
+                    self.parsed.pop(s, None)
+                self.parsed.update(dict.fromkeys(new))
+        else:
+            crawl.use_pages(pages)
+        crawl.segments = segment_ids
         crawl.classified, crawl.rejects = crawl.classified.filter(mine), crawl.rejects.filter(mine)
         data = f"{self.output}/data"
         rejects = f"{self.output}/rejects"
@@ -127,16 +157,29 @@ class Extraction:
             "error",
         ).write.mode("append").parquet(self.ledger_path)
 
+    def _unreadable(self, segment_ids: list[str], error: str) -> list[str]:
+        """The segments with an archive that Spark's error names as one it can't read."""
+        files = {_plain_path(unquote(f)) for f in re.findall(r"while reading file (\S+?)\.?(?:\s|\Z)", error)}
+        return [s for s in segment_ids if not files.isdisjoint(map(_plain_path, self._archives.get(s, ())))]
+
     def _run_batch(self, batch: list[str], present: set[str], run_id: str) -> None:
-        with_records = [s for s in batch if s in present]
         errors: dict[str, str | None] = {s: NO_INPUT for s in batch if s not in present}
+        errors.update({s: error for s, error in (self.parsed or {}).items() if error and s in batch and s in present})
+        with_records = [s for s in batch if s not in errors]
         if with_records:
             try:
                 self._extract(with_records)
                 errors.update(dict.fromkeys(with_records))
             except Exception as error:
-                if len(with_records) == 1:
-                    errors[with_records[0]] = str(error) or type(error).__name__
+                text = str(error) or type(error).__name__
+                if bad := self._unreadable(with_records, text):
+                    errors.update(dict.fromkeys(bad, text))
+                    if self.parsed is not None:
+                        self.parsed.update(dict.fromkeys(bad, text))
+                    if rest := [s for s in with_records if s not in bad]:
+                        self._run_batch(rest, present, run_id)
+                elif len(with_records) == 1:
+                    errors[with_records[0]] = text
                 else:
                     # Split the batch to isolate the segment that fails.
                     half = len(with_records) // 2

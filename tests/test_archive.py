@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from linkscope.plans import archive
+from linkscope.plans.context import Crawl
 from linkscope.plans.extract import read_quarantine
 from linkscope.sinks.text import read_by_segment
 from linkscope.sources.wat import read_wat
@@ -89,6 +90,27 @@ def test_aggregate_url_files_reads_gzip_and_plain(spark, scratch):
     assert sorted(r.source_url for r in urls.collect()) == ["http://a.com/Links", "http://a.com/links", "http://a.com/links#x"]
 
 
+def test_manifest_run_parses_archives_once(spark, scratch, monkeypatch):
+    """Also beside one that is cut short, whose segment alone is left out."""
+    _write_wat(scratch)
+    segments = os.path.join(scratch, "crawl-data/R/segments")
+    ids = [SEG, "5.0", "6.0", "7.0", "8.0"]
+    with open(f"{segments}/{SEG}/wat/f.warc.wat.gz", "rb") as whole:
+        content = whole.read()
+    for segment in ids[1:]:
+        os.makedirs(f"{segments}/{segment}/wat")
+        with open(f"{segments}/{segment}/wat/f.warc.wat.gz", "wb") as copy:
+            copy.write(content[:-10] if segment == "6.0" else content)
+    spark.createDataFrame([("co.uk", 2)], "suffix string, labels int").write.parquet(f"{scratch}/domain_suffixes.parquet")
+    manifest = spark.createDataFrame([(s, f"{segments}/{s}/wat/*.wat.gz") for s in ids], "segment_id string, wat_glob string")
+    parsed, keep_pages = [], Crawl.keep_pages
+    monkeypatch.setattr(Crawl, "keep_pages", lambda crawl, path: parsed.append(sorted(crawl.segments)) or keep_pages(crawl, path))
+    rows = archive.extract_manifest(spark, scratch, manifest, f"{scratch}/out", ["links"], 3).collect()
+    assert {tuple(r) for r in rows} == {
+        (s, mode, *(("failed", "unreadable", 0) if s == "6.0" else ("done", None, n))) for s in ids for mode, n in (("anchor", 3), ("link", 1))}
+    assert parsed == [sorted(ids), sorted(set(ids) - {"6.0"})]
+
+
 def test_manifest_run_continues_past_bad_segments(spark, scratch):
     _write_wat(scratch)
     segments = os.path.join(scratch, "crawl-data/R/segments")
